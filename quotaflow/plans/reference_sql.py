@@ -1,0 +1,20 @@
+"""DuckDB statements that state what some jobs return, used to test them.
+
+Each statement reads the stored tables as views named after them and sits in ``sql/`` under
+the name of the job it describes.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def statements() -> dict[str, str]:
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
