@@ -178,3 +178,145 @@ def canonical_product_line_job(spark: SparkSession, base: str) -> DataFrame:
              .where(F.col("product_line").isNotNull()).distinct())
     label = canonical_product_line("product_line")
     return names.select("product_line", label.alias("label"), title_case(label).alias("title"))
+
+
+# --- dimensions, access and checks ------------------------------------------------------------
+
+def attribute_rep(spark: SparkSession, base: str) -> DataFrame:
+    """Territory owner of every key on the 1st and 15th of each month, 2024-01 to 2026-06."""
+    from quotaflow.operators.attribution import resolve_reps, territory_for
+    terr = _t(spark, base).rep_territory
+    keys = (territory_for(terr).select(F.col("source").alias("_src"), "_key")
+            .where(F.col("_key").isNotNull()).distinct())
+    dates = F.array(*[F.lit(f"{y:04d}-{m:02d}-{d:02d}").cast("date")
+                      for y in (2024, 2025, 2026) for m in range(1, 13) for d in (1, 15)
+                      if (y, m) <= (2026, 6)])
+    probes = keys.withColumn("_date", F.explode(dates))
+    t = territory_for(terr)
+    out = resolve_reps(probes, t, source_col="_src")
+    return out.select(F.col("_src").alias("source"), F.col("_key").alias("field_value"),
+                      F.col("_date").alias("probe_date"), F.col("_rep").alias("sales_rep"),
+                      F.col("_trow").alias("territory_row_no"))
+
+
+def attribute_rep_undated(spark: SparkSession, base: str) -> DataFrame:
+    """First territory rep of each trimmed key, ignoring source and dates."""
+    from quotaflow.operators.attribution import attribute_rep_undated as undated
+    return undated(_t(spark, base).rep_territory)
+
+
+def service_line_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Service line to product line, the last listed mapping winning."""
+    from quotaflow.operators.attribution import service_line_lookup as lookup
+    return lookup(_t(spark, base).service_lines)
+
+
+def dedupe_rates(spark: SparkSession, base: str) -> DataFrame:
+    """One rate row per rep, the first by sheet order."""
+    return C.first_rates(_t(spark, base).rep_rates)
+
+
+def unknown_reps(spark: SparkSession, base: str) -> DataFrame:
+    """Rep names in facts with no rate row."""
+    from quotaflow.operators.quality import unknown_reps as check
+    t = _t(spark, base)
+    return check(t.fact_history, t.rep_rates)
+
+
+def validate_territory(spark: SparkSession, base: str) -> DataFrame:
+    """Problems of the territory sheet, per row."""
+    from quotaflow.operators.quality import validate_territory as check
+    t = _t(spark, base)
+    return check(t.rep_territory, t.rep_rates)
+
+
+def validate_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Rate rows breaking the required and range rules."""
+    from quotaflow.operators.quality import validate_rates as check
+    return check(_t(spark, base).rep_rates)
+
+
+def late_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Rows recognised more than three months before they are paid, per source and month."""
+    from quotaflow.operators.quality import late_lines as check
+    return check(_t(spark, base).fact_history)
+
+
+def attribution_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of monthly sales with no rep or a rep without rates."""
+    from quotaflow.operators.quality import attribution_coverage as check
+    t = _t(spark, base)
+    return check(t.fact_history, t.rep_rates)
+
+
+def effective_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """The upload that counts per source and commission month."""
+    from quotaflow.operators.quality import effective_uploads as pick
+    return pick(_t(spark, base).statement_uploads)
+
+
+def dimension_values(spark: SparkSession, base: str) -> DataFrame:
+    """Selector lists of reps, commission years and product lines."""
+    from quotaflow.operators.access import dimension_values as dims
+    return dims(_t(spark, base).fact_history)
+
+
+def upload_status_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Data-received flags by product line and month."""
+    from quotaflow.operators.access import upload_status_grid as grid
+    return grid(_t(spark, base).line_status)
+
+
+def scope_to_viewer(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows visible to each viewer."""
+    from quotaflow.operators.access import scope_to_viewer as scope
+    t = _t(spark, base)
+    return scope(t.fact_history, t.rep_access)
+
+
+SLICE_YEAR = 2025
+SLICE_LINE = "cygnus"
+
+
+def slice_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Facts of 2025 on both calendars for the busiest rep and the Cygnus line."""
+    from quotaflow.operators.access import slice_facts as sl
+    from quotaflow.operators.access import top_rep
+    f = _t(spark, base).fact_history
+    return sl(f, SLICE_YEAR, SLICE_LINE, top_rep(f))
+
+
+def approx_sales_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate sales quartiles and 95th percentile per line and year."""
+    from quotaflow.operators.sketches import approx_sales_percentiles as q
+    return q(_t(spark, base).fact_history)
+
+
+def approx_distinct_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct fingerprints per source and commission month."""
+    from quotaflow.operators.sketches import approx_distinct_lines as d
+    return d(_t(spark, base).fact_history)
+
+
+# --- objectives -------------------------------------------------------------------------------
+
+OBJECTIVE_YEAR = 2026
+
+
+def pivot_objectives(spark: SparkSession, base: str) -> DataFrame:
+    """Objectives as one row per line, rep and year with twelve months."""
+    from quotaflow.operators.objectives import pivot_objectives as pivot
+    return pivot(_t(spark, base).rep_objectives)
+
+
+def objective_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Objectives editor view with thresholds and line subtotals."""
+    from quotaflow.operators.objectives import objective_matrix as matrix
+    t = _t(spark, base)
+    return matrix(t.rep_objectives, t.tier_thresholds)
+
+
+def unpivot_objective_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """The wide objectives sheet of 2026 as monthly objectives and thresholds."""
+    from quotaflow.operators.objectives import unpivot_objective_sheet as unpivot
+    return unpivot(_t(spark, base).objective_sheet, OBJECTIVE_YEAR)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.cells import all_blank, clean_text, normalize_id
 from quotaflow.functions.dates import parse_date
-from quotaflow.functions.numbers import parse_money, parse_percent
+from quotaflow.functions.numbers import parse_money as parse_money_col
+from quotaflow.functions.numbers import parse_percent as parse_percent_col
 from quotaflow.operators import rows as ROWS
 from quotaflow.plans import loaders as L
 from quotaflow.sources import grid as G
+from quotaflow.sources.layouts import HEADER_LAYOUTS
 from quotaflow.sources.tables import Tables
 
 
@@ -163,3 +165,248 @@ def drop_blank_rows(spark: SparkSession, base: str) -> DataFrame:
                 & _all_blank([G.at(i) for i in range(15)]))
     drop = all_blank("cells") | F.coalesce(ternio, F.lit(False)) | F.coalesce(sunoptic, F.lit(False))
     return rows.where(~drop).select("file_id", "row_no")
+
+
+# --- cell-level rules over named cells ---------------------------------------------------------
+
+def _named(t: Tables, pairs: dict) -> DataFrame:
+    """Named cells of the given (source -> column names)."""
+    cells = G.promote_header(t.statement_grid, t.statement_uploads, list(pairs))
+    cond = F.lit(False)
+    for src, cols in pairs.items():
+        cond = cond | ((F.col("source") == src) & F.col("column").isin(list(cols)))
+    return cells.where(cond)
+
+
+# Money columns, whichever layout carries them, and the layouts whose junk money reads as 0.
+MONEY_NAMES = ["Invoice Total", "Total Rep Due", "Doc Amt", "Comm Amt", "Amount line", "Total", "Formula",
+               "Line Amount", "Commission $", "Extension", "Commission Amount", "Sales Total",
+               "Commission", "Sum of Net Sales Amount", "Sum of Comm $"]
+JUNK_ZERO = ["quickbooks", "ternio", "novo", "chemence"]
+
+
+def parse_money(spark: SparkSession, base: str) -> DataFrame:
+    """Every money cell read as an amount with its source's junk default."""
+    t = _t(spark, base)
+    c = _named(t, {src: MONEY_NAMES for src in HEADER_LAYOUTS})
+    qb_amount = (F.col("source") == "quickbooks") & (F.col("column") == "Amount line")
+    amount = F.when(qb_amount, parse_money_col("value", strip=",")).otherwise(parse_money_col("value"))
+    amount = F.when(F.col("source").isin(JUNK_ZERO), F.coalesce(amount, F.lit(0).cast("decimal(15,2)"))) \
+        .otherwise(amount)
+    return c.select("file_id", "row_no", "column", F.col("value").alias("raw"), amount.alias("amount"))
+
+
+PERCENT_COLUMNS = {"cygnus": ["Rep %"], "logiquip": ["Comm Rate"], "inspektor": ["Commission %"],
+                   "sunoptic": ["Commission %"], "novo": ["Commission Percentage"]}
+
+
+def parse_percent(spark: SparkSession, base: str) -> DataFrame:
+    """Commission-percent cells read by each source's rule."""
+    t = _t(spark, base)
+    c = _named(t, PERCENT_COLUMNS)
+    v = F.col("value")
+    rate = (F.when(F.col("source") == "cygnus", parse_percent_expr(v, "as_is", True))
+            .when(F.col("source") == "logiquip", parse_percent_expr(v, "divide", True))
+            .when(F.col("source") == "inspektor", parse_percent_expr(v, "divide", False))
+            .when(F.col("source") == "sunoptic", parse_percent_expr(v, "as_is", False))
+            .when(F.col("source") == "novo", parse_percent_expr(v, "auto", True)))
+    return c.select("file_id", "row_no", "column", F.col("value").alias("raw"),
+                    rate.cast("decimal(12,6)").alias("rate"))
+
+
+def parse_percent_expr(c, mode, comma):
+    return parse_percent_col(c, mode, decimal_comma=comma)
+
+
+ID_COLUMNS = {"chemence": ["Account Number", "Source ID"], "logiquip": ["Ship To Zip"],
+              "summit_sheet": ["Invoice #"], "ternio": ["Num"]}
+
+
+def normalize_id_job(spark: SparkSession, base: str) -> DataFrame:
+    """Identifier cells repaired from float text."""
+    t = _t(spark, base)
+    c = _named(t, ID_COLUMNS)
+    return c.select("file_id", "row_no", "column", F.col("value").alias("raw"),
+                    normalize_id("value").alias("normalized"))
+
+
+DATE_COLUMNS = {"cygnus": ["ClosedDate", "Inv Date", "Due Date"], "logiquip": ["Date Paid"],
+                "quickbooks": ["Date"], "inspektor": ["Date"], "sunoptic": ["Invoice Date"],
+                "novo": ["Invoice Date", "Order Date"], "chemence": ["Invoice Date"]}
+
+
+def parse_date_job(spark: SparkSession, base: str) -> DataFrame:
+    """Statement date cells read in the source's forms; bad values null."""
+    t = _t(spark, base)
+    c = _named(t, DATE_COLUMNS)
+    value = F.when(F.col("source") == "logiquip", parse_date("value", L.US_DASH_ONLY)) \
+        .otherwise(parse_date("value", ("us_slash", "us_dash", "iso")))
+    return c.select("file_id", "row_no", "column", F.col("value").alias("raw"), value.alias("value"))
+
+
+def clean_text_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every grid cell trimmed (and collapsed), 'nan' and blanks as null."""
+    g = _t(spark, base).statement_grid
+    x = g.select("file_id", "row_no", F.posexplode("cells").alias("position", "cell"))
+    return x.select("file_id", "row_no", F.col("position").cast("int"),
+                    clean_text("cell").alias("trimmed"), clean_text("cell", collapse=True).alias("collapsed"))
+
+
+def composite_key(spark: SparkSession, base: str) -> DataFrame:
+    """Territory key of each Logiquip line."""
+    t = _t(spark, base)
+    return L.load_logiquip(t.statement_grid, t.statement_uploads, t.rep_territory).select(
+        "file_id", "row_no", "key")
+
+
+def line_measures(spark: SparkSession, base: str) -> DataFrame:
+    """QuickBooks margin, Ternio commission and Chemence rate per line."""
+    from quotaflow.operators.ledger import pair_payments as pair
+    t = _t(spark, base)
+    qb = L.load_quickbooks(t.statement_grid, t.statement_uploads, t.service_lines)
+    te = pair(L.ternio_rows(t.statement_grid, t.statement_uploads))
+    ch = L.load_chemence(t.statement_grid, t.statement_uploads, t.rep_territory)
+    def v(c):
+        return F.col(c).cast("decimal(15,2)").alias("value")
+    return (qb.select("file_id", "row_no", F.lit("margin").alias("measure"), v("margin"))
+            .unionByName(te.select("file_id", "row_no", F.lit("commission").alias("measure"),
+                                   v("commission")))
+            .unionByName(ch.select("file_id", "row_no", F.lit("rate").alias("measure"), v("rate"))))
+
+
+def drop_marker_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Cygnus, Logiquip and QuickBooks data rows left after dropping marker rows."""
+    t = _t(spark, base)
+    rows = G.with_header(G.file_rows(t.statement_grid,
+                                     G.layout_files(t.statement_uploads, ["cygnus", "logiquip",
+                                                                          "quickbooks"])))
+    m = ROWS.contains_marker
+    drop = (F.when(F.col("source") == "cygnus",
+                   m(G.at(0), "total") | m(G.cell("Cust. ID"), "total"))
+            .when(F.col("source") == "logiquip", m(G.cell("Doc Num"), "total"))
+            .when(F.col("source") == "quickbooks", m(G.cell("Purchase description"), "shipping"))
+            .otherwise(F.lit(False)))
+    return rows.where(~drop).select("file_id", "row_no")
+
+
+def exclude_quickbooks_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each QuickBooks data row with the first reason it is excluded, or 'kept'."""
+    t = _t(spark, base)
+    return L.quickbooks_rows(t.statement_grid, t.statement_uploads).select("file_id", "row_no", "reason")
+
+
+def forward_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Cygnus rows with grouped cells filled down the file."""
+    t = _t(spark, base)
+    r = L.cygnus_rows(t.statement_grid, t.statement_uploads)
+    return r.select("file_id", "row_no", "invoice", F.col("sales_rep_vendor").alias("sales_rep"),
+                    "cust_id", "cust_name", "name", "address", "city", "state")
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Rows repeating the row directly above them."""
+    return ROWS.repeated_lines(_t(spark, base).statement_grid)
+
+
+def union_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded lines of eight layouts in one table, by column name."""
+    t = _t(spark, base)
+    g, u, terr = t.statement_grid, t.statement_uploads, t.rep_territory
+    parts = {
+        "cygnus": L.load_cygnus(g, u, terr), "logiquip": L.load_logiquip(g, u, terr),
+        "quickbooks": L.load_quickbooks(g, u, t.service_lines), "inspektor": L.load_inspektor(g, u),
+        "sunoptic": L.load_sunoptic(g, u, terr), "novo": L.load_novo(g, u, terr),
+        "chemence": L.load_chemence(g, u, terr), "summit_sheet": L.load_summit_sheet(g, u),
+    }
+    tagged = [df.withColumn("source", F.lit(s)) for s, df in parts.items()]
+    return ROWS.union_sources(*tagged).select("source", "file_id", "row_no", "sales_rep")
+
+
+# The source-table shape every layout is conformed to: (output, loader column, type).
+CONFORMED = {
+    "cygnus": [("customer", "customer", "string"), ("rev_date", "rev_date", "date"),
+               ("sales_amount", "invoice_total", "decimal(15,2)"),
+               ("commission_amount", "rep_due", "decimal(15,2)"), ("sales_rep", "sales_rep", "string")],
+    "logiquip": [("customer", "customer", "string"), ("rev_date", "rev_date", "date"),
+                 ("sales_amount", "doc_amt", "decimal(15,2)"),
+                 ("commission_amount", "comm_amt", "decimal(15,2)"), ("sales_rep", "sales_rep", "string")],
+    "quickbooks": [("customer", "customer", "string"), ("rev_date", "rev_date", "date"),
+                   ("sales_amount", "amount", "decimal(15,2)"),
+                   ("commission_amount", "margin", "decimal(15,2)"),
+                   ("sales_rep", "sales_rep", "string")],
+    "inspektor": [("customer", "customer", "string"), ("rev_date", "rev_date", "date"),
+                  ("sales_amount", "total", "decimal(15,2)"),
+                  ("commission_amount", "formula", "decimal(15,2)"),
+                  ("sales_rep", "sales_rep", "string")],
+    "sunoptic": [("customer", "customer_id", "string"), ("rev_date", "rev_month_start", "date"),
+                 ("sales_amount", "line_amount", "decimal(15,2)"),
+                 ("commission_amount", "commission", "decimal(15,2)"),
+                 ("sales_rep", "sales_rep", "string")],
+    "novo": [("customer", "customer_number", "string"), ("rev_date", "rev_month_start", "date"),
+             ("sales_amount", "extension", "decimal(15,2)"),
+             ("commission_amount", "commission_amount", "decimal(15,2)"),
+             ("sales_rep", "sales_rep", "string")],
+    "chemence": [("customer", "account_number", "string"), ("rev_date", "rev_date", "date"),
+                 ("sales_amount", "sales_total", "decimal(15,2)"),
+                 ("commission_amount", "commission", "decimal(15,2)"),
+                 ("sales_rep", "sales_rep", "string")],
+    "summit_sheet": [("customer", "client", "string"), ("rev_date", None, "date"),
+                     ("sales_amount", "net_sales", "decimal(15,2)"),
+                     ("commission_amount", "commission", "decimal(15,2)"),
+                     ("sales_rep", "sales_rep", "string")],
+}
+
+
+def conform_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Each layout's cleaned lines renamed, ordered and padded to one source-table schema."""
+    t = _t(spark, base)
+    g, u, terr = t.statement_grid, t.statement_uploads, t.rep_territory
+    parts = {
+        "cygnus": L.load_cygnus(g, u, terr), "logiquip": L.load_logiquip(g, u, terr),
+        "quickbooks": L.load_quickbooks(g, u, t.service_lines), "inspektor": L.load_inspektor(g, u),
+        "sunoptic": L.load_sunoptic(g, u, terr), "novo": L.load_novo(g, u, terr),
+        "chemence": L.load_chemence(g, u, terr), "summit_sheet": L.load_summit_sheet(g, u),
+    }
+    key = [("file_id", "file_id", "string"), ("row_no", "row_no", "bigint")]
+    out = [ROWS.conform_columns(df, key + CONFORMED[s]).withColumn("source", F.lit(s))
+           for s, df in parts.items()]
+    return ROWS.union_sources(*out)
+
+
+def missing_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Required header names missing from each statement file."""
+    from quotaflow.operators.quality import missing_columns as check
+    t = _t(spark, base)
+    return check(t.statement_grid, t.statement_uploads)
+
+
+def blank_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Required cells left blank, per statement line."""
+    from quotaflow.operators.quality import blank_cells as check
+    t = _t(spark, base)
+    return check(t.statement_grid, t.statement_uploads)
+
+
+def nonpositive_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """QuickBooks lines with an amount of zero or less."""
+    from quotaflow.operators.quality import nonpositive_amounts as check
+    t = _t(spark, base)
+    return check(L.load_quickbooks(t.statement_grid, t.statement_uploads, t.service_lines))
+
+
+def duplicate_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Files uploaded again unchanged, with the earliest identical file."""
+    from quotaflow.operators.quality import duplicate_uploads as check
+    t = _t(spark, base)
+    return check(t.statement_grid, t.statement_uploads)
+
+
+def sales_history(spark: SparkSession, base: str) -> DataFrame:
+    """Cygnus lines of every rep with a Cygnus territory row, oldest revenue date first."""
+    t = _t(spark, base)
+    reps = (t.rep_territory.where(F.col("source") == "Cygnus")
+            .select(F.btrim("sales_rep", F.lit(" ")).alias("sales_rep")).distinct())
+    lines = L.load_cygnus(t.statement_grid, t.statement_uploads, t.rep_territory)
+    return (lines.join(reps, "sales_rep", "left_semi")
+            .select("file_id", "row_no", "sales_rep", "customer", "rev_date", "invoice_total")
+            .orderBy(F.asc_nulls_last("rev_date"), "sales_rep"))
