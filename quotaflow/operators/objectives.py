@@ -86,3 +86,16 @@ def thresholds_for_year(sheet_rows: DataFrame) -> DataFrame:
     return (sheet_rows.where(F.col("kind") == "threshold")
             .select(F.lit(None).cast("bigint").alias("row_no"), "product_line", "sales_rep", "year",
                     F.col("amount").alias("threshold")))
+
+
+def replace_objective_year(spark, objectives_path: str, thresholds_path: str, sheet_rows: DataFrame,
+                           year: int) -> None:
+    """Store a year's sheet: its objectives and thresholds replace that year in both tables.
+
+    Both tables are partitioned by year, so only the year's partition is rewritten and other
+    years stay in place. Stored rows of the year are all removed, even for pairs the sheet no
+    longer lists.
+    """
+    from quotaflow.sources.sinks import replace_year
+    replace_year(spark, objectives_path, objectives_for_year(sheet_rows), year)
+    replace_year(spark, thresholds_path, thresholds_for_year(sheet_rows), year)

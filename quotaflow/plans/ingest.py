@@ -17,6 +17,7 @@ from quotaflow.operators import quality as Q
 from quotaflow.operators import reports as R
 from quotaflow.plans.harmonise import SOURCE_SCOPED_TIER_DATING, harmonise_lines
 from quotaflow.schemas import FACT
+from quotaflow.session import cut_lineage
 
 FACT_COLS = [f.name for f in FACT.fields]
 PERIOD = ["data_source", "rev_year", "rev_month"]
@@ -65,9 +66,10 @@ def redate_tiers(facts: DataFrame, thresholds: DataFrame, source_scoped: bool =
 def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines,
                       stored: DataFrame, source_scoped: bool = False) -> DataFrame:
     """The new fact table after applying every upload and re-dating tier 2."""
-    lines = gated_lines(grid, uploads, territory, rates, service_lines)
+    lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines))
     batch = latest_per_period(lines, uploads)
-    return redate_tiers(apply_batch(stored, batch), thresholds, source_scoped)
+    facts = cut_lineage(apply_batch(stored, batch))
+    return redate_tiers(facts, thresholds, source_scoped)
 
 
 def month_end_close(grid, uploads, territory, rates, thresholds, objectives, service_lines,

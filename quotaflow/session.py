@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -54,6 +56,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for tables a job writes itself."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used where a large plan is reused several times (the harmonised batch feeds the period
+    replacement and both passes of tier dating) and so that a lost executor recomputes from
+    the stored copy instead of from the raw statements.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

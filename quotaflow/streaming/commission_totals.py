@@ -30,11 +30,14 @@ def totals(stream: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-          glob: str | None = None, files_per_batch: int = 1, available_now: bool = True):
+          glob: str | None = None, files_per_batch: int = 1, available_now: bool = True,
+          recursive: bool = False):
     """Start the stream from Parquet files landing in ``source_dir`` into ``out_path``."""
     reader = spark.readStream.schema(FACT).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(source_dir)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
