@@ -52,8 +52,9 @@ def month_start(c) -> Column:
 
 
 def period_text(year, month) -> Column:
-    """'YYYY-MM', zero-padded."""
-    return F.format_string("%04d-%02d", _col(year), _col(month))
+    """'YYYY-MM', zero-padded; null when either part is null."""
+    y, m = _col(year), _col(month)
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
 
 
 def month_name(month) -> Column:

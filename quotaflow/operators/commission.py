@@ -70,21 +70,25 @@ def fact_groups(facts: DataFrame) -> DataFrame:
 
 
 def tiered_payout_from_monthly(monthly: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Catch-up payout per group month from monthly sums (see module doc)."""
+    """Catch-up payout per group month from monthly sums (see module doc).
+
+    Months are taken in ascending order with a missing month last, as SQL sorts them.
+    """
     m = attach_threshold(monthly, thresholds)
-    w = Window.partitionBy(*GROUP).orderBy("comm_month")
+    w = Window.partitionBy(*GROUP).orderBy(F.asc_nulls_last("comm_month"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    m = (m.withColumn("cum_sales", F.sum("sales_actual").over(running).cast(SUM_T))
+    whole = Window.partitionBy(*GROUP)
+    m = (m.withColumn("_pos", F.row_number().over(w))
+          .withColumn("cum_sales", F.sum("sales_actual").over(running).cast(SUM_T))
           .withColumn("cum_diff", F.sum("tier2_diff").over(running))
-          .withColumn("hit", F.min(F.when(F.col("cum_sales") >= F.col("threshold"),
-                                          F.col("comm_month"))).over(whole)))
-    extra = (F.when(F.col("hit").isNull() | (F.col("comm_month") < F.col("hit")), F.lit(0))
-             .when(F.col("comm_month") == F.col("hit"), F.col("cum_diff"))
+          .withColumn("_hit", F.min(F.when(F.col("cum_sales") >= F.col("threshold"),
+                                           F.col("_pos"))).over(whole)))
+    extra = (F.when(F.col("_hit").isNull() | (F.col("_pos") < F.col("_hit")), F.lit(0))
+             .when(F.col("_pos") == F.col("_hit"), F.col("cum_diff"))
              .otherwise(F.col("tier2_diff")))
     return m.select(*GROUP, "comm_month", "sales_actual", "cum_sales",
                     (F.col("tier1_amount") + extra).cast(SUM_T).alias("payout"),
-                    (F.col("hit").isNotNull() & (F.col("comm_month") >= F.col("hit"))).alias("reached"),
+                    (F.col("_hit").isNotNull() & (F.col("_pos") >= F.col("_hit"))).alias("reached"),
                     "tier1_amount", "tier2_diff", "threshold")
 
 
@@ -110,12 +114,13 @@ def tier2_hits(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
                     zero("sales_actual").alias("s"))
             .withColumn("chunk", F.floor(F.col("row_no") / F.lit(CHUNK_ROWS))))
     seg_keys = [*GROUP, "comm_month", "file_id", "chunk"]
-    in_chunk = Window.partitionBy(*seg_keys).orderBy("row_no").rowsBetween(
+    in_chunk = Window.partitionBy(*seg_keys).orderBy(F.asc_nulls_last("row_no")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     chunks = (rows.withColumn("prefix", F.sum("s").over(in_chunk))
               .groupBy(*seg_keys)
               .agg(F.sum("s").alias("total"), F.max("prefix").alias("max_prefix")))
-    before = Window.partitionBy(*GROUP).orderBy("comm_month", "file_id", "chunk").rowsBetween(
+    before = Window.partitionBy(*GROUP).orderBy(
+        F.asc_nulls_last("comm_month"), F.asc_nulls_last("file_id"), F.asc_nulls_last("chunk")).rowsBetween(
         Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("earlier", zero(F.sum("total").over(before)))
     chunks = attach_threshold(chunks, thresholds)

@@ -44,10 +44,18 @@ def product_line_labels(facts: DataFrame) -> DataFrame:
             .withColumn("label", canonical_product_line("raw_label")))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
+    """Join on keys where null matches null (a fact group may lack its commission year)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def labelled_payout(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     payout = tiered_payout(facts, thresholds)
     labels = product_line_labels(facts).select(*GROUP, "label")
-    return payout.join(labels, GROUP, "left")
+    return null_safe_join(payout, labels, GROUP)
 
 
 def commission_report(facts: DataFrame, thresholds: DataFrame) -> DataFrame:

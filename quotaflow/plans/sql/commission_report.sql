@@ -7,15 +7,18 @@ WITH m AS (
   SELECT sales_rep, lower(product_line) AS line_key, comm_year, MAX(product_line) AS raw
   FROM fact_history WHERE sales_rep IS NOT NULL AND product_line IS NOT NULL GROUP BY 1, 2, 3
 ), t AS (
-  SELECT lower(sales_rep) AS rk, year, lower(product_line) AS lk, arg_min(threshold, row_no) AS threshold
-  FROM tier_thresholds GROUP BY 1, 2, 3
+  SELECT rk, year, lk, threshold FROM (
+    SELECT lower(sales_rep) AS rk, year, lower(product_line) AS lk, threshold,
+           row_number() OVER (PARTITION BY lower(sales_rep), year, lower(product_line) ORDER BY row_no) AS rn
+    FROM tier_thresholds) WHERE rn = 1
 ), c AS (
   SELECT m.*, t.threshold,
-    SUM(sales) OVER (PARTITION BY sales_rep, line_key, comm_year ORDER BY comm_month) AS cum,
-    SUM(diff) OVER (PARTITION BY sales_rep, line_key, comm_year ORDER BY comm_month) AS cum_diff
+    row_number() OVER (PARTITION BY sales_rep, line_key, comm_year ORDER BY comm_month NULLS LAST) AS pos,
+    SUM(sales) OVER (PARTITION BY sales_rep, line_key, comm_year ORDER BY comm_month NULLS LAST) AS cum,
+    SUM(diff) OVER (PARTITION BY sales_rep, line_key, comm_year ORDER BY comm_month NULLS LAST) AS cum_diff
   FROM m LEFT JOIN t ON lower(m.sales_rep) = t.rk AND m.comm_year = t.year AND m.line_key = t.lk
 ), h AS (
-  SELECT *, MIN(CASE WHEN cum >= threshold THEN comm_month END)
+  SELECT *, MIN(CASE WHEN cum >= threshold THEN pos END)
               OVER (PARTITION BY sales_rep, line_key, comm_year) AS hit FROM c
 ), p AS (
   SELECT h.comm_year, h.comm_month,
@@ -26,8 +29,9 @@ WITH m AS (
       WHEN 'streamlite' THEN 'Streamlite' WHEN 'surgical instruments' THEN 'Surgical Instruments'
       WHEN 'services' THEN 'Services' WHEN 'mastel surgical' THEN 'Mastel Surgical'
       WHEN 'pure processing' THEN 'Pure Processing' ELSE lbl.raw END AS product_line,
-    tier1 + CASE WHEN hit IS NULL OR comm_month < hit THEN 0 WHEN comm_month = hit THEN cum_diff ELSE diff END AS payout
-  FROM h JOIN lbl USING (sales_rep, line_key, comm_year)
+    tier1 + CASE WHEN hit IS NULL OR pos < hit THEN 0 WHEN pos = hit THEN cum_diff ELSE diff END AS payout
+  FROM h JOIN lbl ON h.sales_rep = lbl.sales_rep AND h.line_key = lbl.line_key
+    AND h.comm_year IS NOT DISTINCT FROM lbl.comm_year
 ), body AS (
   SELECT comm_year, product_line,
     CAST(COALESCE(SUM(CASE WHEN comm_month = 1 THEN payout END), 0) AS DECIMAL(25,2)) AS m01,

@@ -1,6 +1,6 @@
 WITH r AS (
-  SELECT sales_rep, arg_min(tier1_rate, row_no) AS r1, arg_min(tier2_rate, row_no) AS r2
-  FROM rep_rates GROUP BY 1
+  SELECT sales_rep, tier1_rate AS r1, tier2_rate AS r2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_rep ORDER BY row_no) AS rn FROM rep_rates) WHERE rn = 1
 )
 SELECT f.file_id, f.row_no, f.sales_rep, f.rev_actual,
        CAST(round(f.rev_actual * r.r1, 2) AS DECIMAL(15,2)) AS tier1_amount,

@@ -1,6 +1,8 @@
 WITH t AS (
-  SELECT lower(sales_rep) AS rk, year, lower(product_line) AS lk, arg_min(threshold, row_no) AS threshold
-  FROM tier_thresholds GROUP BY 1, 2, 3
+  SELECT rk, year, lk, threshold FROM (
+    SELECT lower(sales_rep) AS rk, year, lower(product_line) AS lk, threshold,
+           row_number() OVER (PARTITION BY lower(sales_rep), year, lower(product_line) ORDER BY row_no) AS rn
+    FROM tier_thresholds) WHERE rn = 1
 ), f AS (
   SELECT f.*, lower(f.product_line) AS line_key, t.threshold,
          SUM(COALESCE(sales_actual, 0)) OVER (

@@ -1,0 +1,32 @@
+"""Jobs compared with the DuckDB statements that state their results."""
+
+import pytest
+
+from quotaflow.plans import jobs
+from quotaflow.plans.reference_sql import statements
+
+from .conftest import duck_rows, rows_of
+
+JOBS = {
+    "monthly_commission": jobs.monthly_commission,
+    "attach_threshold": jobs.attach_threshold,
+    "tiered_payout": jobs.tiered_payout,
+    "stamped_payout": jobs.stamped_payout,
+    "monthly_sales": jobs.monthly_sales,
+    "monthly_objectives": jobs.monthly_objectives,
+    "price_fact_lines": jobs.price_fact_lines,
+    "unknown_reps": jobs.unknown_reps,
+    "dedupe_rates": jobs.dedupe_rates,
+    "stamp_tier2_dates": jobs.stamp_tier2_dates,
+    "tier2_status": jobs.tier2_status,
+    "commission_report": jobs.commission_report,
+}
+
+
+@pytest.mark.parametrize("name", sorted(statements()))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_matches_statement(spark, name, folder):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = JOBS[name](spark, base)
+    assert rows_of(df) == duck_rows(base, statements()[name], df.columns)
