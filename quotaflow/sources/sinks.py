@@ -53,7 +53,7 @@ def overwrite_partitions(spark: SparkSession, path: str, new_content: DataFrame,
     stage = _staging(spark)
     cols = new_content.columns
     new_content.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(stage)
-    staged = spark.read.parquet(stage).select(*cols)
+    staged = spark.read.schema(new_content.schema).parquet(stage).select(*cols)
     (staged.repartition(*partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
     _drop_staging(stage)
@@ -101,7 +101,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace a whole (small) table, staged so it may read its own previous version."""
     stage = _staging(spark)
     df.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+    spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
     _drop_staging(stage)
 
 
