@@ -30,6 +30,14 @@ def zero(c) -> F.Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
+    """Join on keys where null matches null (a fact group may lack its commission year)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def with_line_key(facts: DataFrame) -> DataFrame:
     return facts.withColumn("line_key", F.lower("product_line"))
 
@@ -195,5 +203,5 @@ def payout_reconciliation(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
                + F.when(F.max(F.col("reached").cast("int")) == 1, F.sum("tier2_diff"))
                .otherwise(F.lit(0))).cast(SUM_T).alias("closed_form")))
     s = stamped_payout(facts).withColumnRenamed("payout", "stamped_total")
-    out = g.join(s, GROUP, "left").withColumn("stamped_total", zero("stamped_total").cast(SUM_T))
+    out = null_safe_join(g, s, GROUP).withColumn("stamped_total", zero("stamped_total").cast(SUM_T))
     return out.withColumn("differs", F.col("stamped_total") != F.col("catchup_total"))

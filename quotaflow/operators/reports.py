@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.display import attainment, format_money, format_threshold
 from quotaflow.functions.labels import canonical_product_line
 from quotaflow.operators.commission import (GROUP, SUM_T, attach_threshold, monthly_commission,
-                                            tiered_payout, with_line_key, zero)
+                                            null_safe_join, tiered_payout, with_line_key, zero)
 
 MONTH_COLS = [f"m{m:02d}" for m in range(1, 13)]
 SUBTOTAL = "Sub-total"
@@ -44,14 +44,6 @@ def product_line_labels(facts: DataFrame) -> DataFrame:
             .withColumn("label", canonical_product_line("raw_label")))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
-    """Join on keys where null matches null (a fact group may lack its commission year)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def labelled_payout(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     payout = tiered_payout(facts, thresholds)
     labels = product_line_labels(facts).select(*GROUP, "label")
@@ -118,7 +110,7 @@ def fill_months(monthly: DataFrame) -> DataFrame:
     spine = (monthly.select(*GROUP).distinct()
              .withColumn("comm_month", F.explode(F.sequence(F.lit(1), F.lit(12)))))
     m = monthly.select(*GROUP, "comm_month", "sales_actual", "tier1_amount", "tier2_diff")
-    out = spine.join(m, [*GROUP, "comm_month"], "left")
+    out = null_safe_join(spine, m, [*GROUP, "comm_month"])
     return out.select(*GROUP, "comm_month",
                       *[zero(c).cast(SUM_T).alias(c) for c in ["sales_actual", "tier1_amount",
                                                                "tier2_diff"]])

@@ -1,3 +1,4 @@
+import datetime
 import os
 from decimal import Decimal
 
@@ -29,6 +30,8 @@ def odd_dir():
 
 
 def norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
