@@ -20,7 +20,8 @@ def layout_files(uploads: DataFrame, sources) -> DataFrame:
         sources = [sources]
     hdr = F.create_map(*[x for n in sources for x in (F.lit(n), F.lit(LAYOUTS[n].header_row))])
     both = F.col("rev_year").isNotNull() & F.col("rev_month").isNotNull()
-    return (uploads.where(F.col("source").isin(list(sources)))
+    # A file listed twice in the upload log is the same upload recorded twice.
+    return (uploads.where(F.col("source").isin(list(sources))).dropDuplicates(["file_id"])
             .select("file_id", "source", "upload_id", "uploaded_at", "comm_year", "comm_month",
                     F.when(both, F.col("rev_year")).alias("rev_year"),
                     F.when(both, F.col("rev_month")).alias("rev_month"),
