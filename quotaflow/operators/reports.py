@@ -88,7 +88,8 @@ def format_report(report: DataFrame) -> DataFrame:
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Number report rows: by year; within a year by product line, the 'Sub-total' row last.
+    """Number report rows: by year (a missing year last); within a year by product line, the
+    'Sub-total' row last.
 
     The position is the row's rank within its year plus the number of rows of earlier years,
     so only the per-year counts (one row per year) are ordered globally.
@@ -98,9 +99,9 @@ def order_report(report: DataFrame) -> DataFrame:
     ranked = report.withColumn("_rank", F.row_number().over(in_year))
     years = report.groupBy("comm_year").agg(F.count(F.lit(1)).alias("_n"))
     offsets = years.withColumn(
-        "_offset", zero(F.sum("_n").over(Window.orderBy("comm_year").rowsBetween(
+        "_offset", zero(F.sum("_n").over(Window.orderBy(F.asc_nulls_last("comm_year")).rowsBetween(
             Window.unboundedPreceding, -1))))
-    return (ranked.join(offsets.select("comm_year", "_offset"), "comm_year")
+    return (null_safe_join(ranked, offsets.select("comm_year", "_offset"), ["comm_year"], "inner")
             .select((F.col("_offset") + F.col("_rank")).cast("bigint").alias("position"),
                     "comm_year", "product_line", "total"))
 
