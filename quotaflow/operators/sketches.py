@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. 0.0022 gives 2^18 registers per
+# group (about 200 KB): small groups are then counted by linear counting with a collision
+# chance well under 0.1%, so a count of 20 is still exact and large counts stay within 1%.
+DISTINCT_RSD = 0.0022
 
 
 def approx_sales_percentiles(facts: DataFrame) -> DataFrame:
