@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.cells import strip_ws, trim_spaces
+from quotaflow.operators.joins import small_or_shuffled
 
 
 def territory_for(territory: DataFrame, source: str | None = None) -> DataFrame:
@@ -16,40 +17,68 @@ def territory_for(territory: DataFrame, source: str | None = None) -> DataFrame:
                     F.col("row_no").alias("_trow"))
 
 
+def territory_timeline(territory: DataFrame, keys=("_key",)) -> DataFrame:
+    """The territory as disjoint validity segments per key, each with its winning rep.
+
+    Every validity start and end of a key cuts its timeline into segments ``[_from, _until)``
+    (the last one open). A segment belongs to the lowest territory row whose interval covers
+    it, so overlapping and duplicated rows are resolved once, on the territory, and a dated
+    lookup then matches at most one segment. The work grows with the territory, not with the
+    statement lines.
+    """
+    keys = list(keys)
+    starts = territory.select(*keys, F.col("valid_from").alias("_from"))
+    ends = territory.where(F.col("valid_until").isNotNull()).select(*keys, F.col("valid_until").alias("_from"))
+    bounds = starts.union(ends).where(F.col("_from").isNotNull()).distinct()
+    seg = bounds.withColumn("_until", F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")))
+    t = territory.select(*[F.col(k).alias(f"_t{k}") for k in keys], "_rep", "_trow", "valid_from",
+                         "valid_until")
+    cond = [seg[k] == t[f"_t{k}"] for k in keys] + [
+        t["valid_from"] <= seg["_from"], t["valid_until"].isNull() | (seg["_from"] < t["valid_until"])]
+    return (seg.join(t, cond).groupBy(*keys, "_from", "_until")
+            .agg(F.min_by("_rep", "_trow").alias("_rep"), F.min("_trow").alias("_trow")))
+
+
+def lookup_timeline(lines: DataFrame, timeline: DataFrame, keys=("_key",), date: str = "_date") -> DataFrame:
+    """Left-join dated lines to a territory timeline; each line matches at most one segment."""
+    keys = list(keys)
+    tl = timeline.select(*[F.col(k).alias(f"_l{k}") for k in keys], "_from", "_until", "_rep", "_trow")
+    cond = [lines[k] == tl[f"_l{k}"] for k in keys] + [
+        tl["_from"] <= lines[date], tl["_until"].isNull() | (lines[date] < tl["_until"])]
+    return lines.join(tl, cond, "left").drop(*[f"_l{k}" for k in keys], "_from", "_until")
+
+
 def resolve_reps(probes: DataFrame, territory: DataFrame, source_col: str | None = None) -> DataFrame:
-    """For distinct probes ``(_key, _date[, source])``: the rep whose validity holds on the date.
+    """For probes ``(_key, _date[, source])``: the rep whose validity holds on the date.
 
-    Equality on the key plus the range ``valid_from <= d < valid_until`` (null = open); among
-    matches the lowest territory row wins. Probes without a match are kept with a null rep.
+    Equality on the key plus ``valid_from <= d < valid_until`` (null = open); among matches
+    the lowest territory row wins. Probes without a match are kept with a null rep.
     """
-    keys = ["_key", "_date"] + ([source_col] if source_col else [])
-    t = territory
-    cond = [probes["_key"] == t["_key"], t["valid_from"] <= probes["_date"],
-            t["valid_until"].isNull() | (probes["_date"] < t["valid_until"])]
-    if source_col:
-        cond.append(probes[source_col] == t["source"])
-    matched = (probes.join(t, cond, "inner")
-               .groupBy(*[probes[k] for k in keys])
-               .agg(F.min_by(t["_rep"], t["_trow"]).alias("_rep"), F.min(t["_trow"]).alias("_trow")))
-    return probes.join(matched, keys, "left")
+    keys = ["_key"] + (["source"] if source_col else [])
+    if source_col and source_col != "source":
+        probes = probes.withColumnRenamed(source_col, "source")
+    out = lookup_timeline(probes, small_or_shuffled(territory_timeline(territory, keys), keys), keys)
+    if source_col and source_col != "source":
+        out = out.withColumnRenamed("source", source_col)
+    return out
 
 
 def attribute_rep(lines: DataFrame, territory: DataFrame, source: str, key, on_date,
                   out: str = "sales_rep") -> DataFrame:
     """Credit each line to the rep who owned its customer key for ``source`` on a date.
 
-    The lookup runs over the distinct (key, date) pairs only and is joined back, so a
-    customer on a large share of all lines costs one probe per distinct date. A line with no
-    match keeps a null rep.
+    The territory of the source is first turned into disjoint segments per key (see
+    :func:`territory_timeline`), so the lines need one left join and nothing else: no
+    per-line de-duplication, no second pass over the lines. When the timeline is small it is
+    broadcast and the lines keep their partitioning; a customer on a large share of all lines
+    then costs nothing extra. A line with no match keeps a null rep.
     """
     k = trim_spaces(key) if not isinstance(key, str) else trim_spaces(F.col(key))
     d = on_date if not isinstance(on_date, str) else F.col(on_date)
     lines = lines.withColumn("_key", k).withColumn("_date", d)
-    probes = (lines.select("_key", "_date")
-              .where(F.col("_key").isNotNull() & F.col("_date").isNotNull()).distinct())
-    reps = resolve_reps(probes, territory_for(territory, source)).select("_key", "_date", "_rep")
-    return (lines.join(reps, ["_key", "_date"], "left")
-            .withColumn(out, F.col("_rep")).drop("_key", "_date", "_rep"))
+    timeline = small_or_shuffled(territory_timeline(territory_for(territory, source)), ["_key"])
+    return (lookup_timeline(lines, timeline).withColumn(out, F.col("_rep"))
+            .drop("_key", "_date", "_rep", "_trow"))
 
 
 def attribute_rep_undated(territory: DataFrame) -> DataFrame:

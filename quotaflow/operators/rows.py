@@ -52,10 +52,9 @@ def forward_fill(df: DataFrame, cols: list, order: Window | None = None) -> Data
     partitioned by file, so files never share values and files are filled in parallel.
     """
     w = order or running()
-    for c in cols:
-        v = F.when(~is_blank(c), strip_ws(c))
-        df = df.withColumn(c, F.last(v, ignorenulls=True).over(w))
-    return df
+    filled = {c: F.last(F.when(~is_blank(c), strip_ws(c)), ignorenulls=True).over(w).alias(c)
+              for c in cols}
+    return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
 
 
 def repeated_lines(grid: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from quotaflow.operators.commission import price_lines
 from quotaflow.operators.rows import union_sources
 from quotaflow.plans import loaders as L
 from quotaflow.schemas import FACT
+from quotaflow.sources.grid import split_by_layout
 from quotaflow.sources.layouts import LAYOUTS
 
 # Measures and product line of each supplier's lines in the fact table.
@@ -32,20 +33,26 @@ SOURCE_SCOPED_TIER_DATING = ("Chemence", "Novo", "Ternio", "QuickBooks")
 
 
 def loaded_lines(grid: DataFrame, uploads: DataFrame, territory: DataFrame,
-                 service_lines: DataFrame) -> dict:
-    """Each supplier's loaded lines, keyed by layout name."""
+                 service_lines: DataFrame, split: bool = True) -> dict:
+    """Each supplier's loaded lines, keyed by layout name.
+
+    With ``split`` the grid is first split by layout in one pass (see
+    ``grid.split_by_layout``), so ten loaders cost one scan of the grid instead of ten.
+    """
+    g = split_by_layout(grid, uploads) if split else {n: grid for n in LAYOUTS}
     return {
-        "cygnus": L.load_cygnus(grid, uploads, territory),
-        "logiquip": L.load_logiquip(grid, uploads, territory),
-        "quickbooks": L.load_quickbooks(grid, uploads, service_lines),
-        "inspektor": L.load_inspektor(grid, uploads),
-        "sunoptic": L.load_sunoptic(grid, uploads, territory),
-        "ternio": L.load_ternio(grid, uploads, territory),
-        "novo": L.load_novo(grid, uploads, territory),
-        "chemence": L.load_chemence(grid, uploads, territory),
-        "summit_sheet": L.load_summit_sheet(grid, uploads).withColumn(
+        "cygnus": L.load_cygnus(g["cygnus"], uploads, territory),
+        "logiquip": L.load_logiquip(g["logiquip"], uploads, territory),
+        "quickbooks": L.load_quickbooks(g["quickbooks"], uploads, service_lines),
+        "inspektor": L.load_inspektor(g["inspektor"], uploads),
+        "sunoptic": L.load_sunoptic(g["sunoptic"], uploads, territory),
+        "ternio": L.load_ternio(g["ternio"], uploads, territory),
+        "novo": L.load_novo(g["novo"], uploads, territory),
+        "chemence": L.load_chemence(g["chemence"], uploads, territory),
+        "summit_sheet": L.load_summit_sheet(g["summit_sheet"], uploads).withColumn(
             "rev_date", F.make_date("rev_year", "rev_month", F.lit(1))),
-        "summit_grid": L.load_summit_grid(grid, uploads).withColumn("rev_date", F.col("rev_month_start")),
+        "summit_grid": L.load_summit_grid(g["summit_grid"], uploads).withColumn(
+            "rev_date", F.col("rev_month_start")),
     }
 
 

@@ -7,8 +7,9 @@ file and joined to the file's rows, and each named cell is ``cells[position of n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotaflow.functions.cells import strip_ws
 from quotaflow.sources.layouts import LAYOUTS
@@ -36,12 +37,14 @@ def file_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
 def with_header(rows: DataFrame) -> DataFrame:
     """Data rows below each file's header row, each carrying the trimmed header names.
 
-    ``rows`` are file rows (see :func:`file_rows`). Rows at or above the header are dropped.
+    ``rows`` are file rows (see :func:`file_rows`). The header is taken with a window over the
+    file, so the grid is scanned once and the rows are partitioned by file, which is the
+    partitioning the fill-down and pairing windows need next (no further shuffle).
     """
-    header = (rows.where(F.col("row_no") == F.col("header_row"))
-              .select("file_id", F.transform("cells", lambda x: strip_ws(x)).alias("header")))
-    data = rows.where(F.col("row_no") > F.col("header_row"))
-    return data.join(header, "file_id", "left")
+    names = F.when(F.col("row_no") == F.col("header_row"),
+                   F.transform("cells", lambda x: strip_ws(x)))
+    data = rows.withColumn("header", F.first(names, ignorenulls=True).over(Window.partitionBy("file_id")))
+    return data.where(F.col("row_no") > F.col("header_row"))
 
 
 def cell(name: str) -> Column:
@@ -72,3 +75,23 @@ def promote_header(grid: DataFrame, uploads: DataFrame, sources=None) -> DataFra
     named = named.where(F.col("column").isNotNull() & (F.col("column") != ""))
     return named.select("file_id", "row_no", "source", F.col("position").cast("int"), "column",
                         F.try_element_at("cells", F.col("position") + 1).alias("value"))
+
+
+def split_by_layout(grid: DataFrame, uploads: DataFrame, layouts=None) -> dict:
+    """Each layout's grid rows, from a single pass over the grid.
+
+    The grid is read once, tagged with its files' layout and written partitioned by layout
+    under the session's checkpoint folder; each layout's loader then reads only its own
+    partition instead of scanning the whole grid again.
+    """
+    from quotaflow.schemas import STATEMENT_GRID
+    from quotaflow.session import work_dir
+    layouts = list(layouts or LAYOUTS)
+    spark = grid.sparkSession
+    path = work_dir(spark, "grid-by-layout")
+    files = (uploads.where(F.col("source").isin(layouts)).dropDuplicates(["file_id"])
+             .select("file_id", F.col("source").alias("layout")))
+    grid.join(files, "file_id").write.mode("overwrite").partitionBy("layout").parquet(path)
+    schema = StructType(STATEMENT_GRID.fields + [StructField("layout", StringType())])
+    staged = spark.read.schema(schema).parquet(path)
+    return {n: staged.where(F.col("layout") == n).drop("layout") for n in layouts}

@@ -20,7 +20,7 @@ def land_batch(batch: DataFrame, uploads: DataFrame, territory: DataFrame,
                service_lines: DataFrame) -> DataFrame:
     """Load one batch of grid rows into fact-shaped lines (unpriced)."""
     parts = [to_fact_lines(s, df) for s, df in
-             loaded_lines(batch, uploads, territory, service_lines).items()]
+             loaded_lines(batch, uploads, territory, service_lines, split=False).items()]
     return union_sources(*parts)
 
 
