@@ -43,14 +43,22 @@ def with_line_key(facts: DataFrame) -> DataFrame:
     return facts.withColumn("line_key", F.lower("product_line"))
 
 
-def monthly_commission(facts: DataFrame) -> DataFrame:
-    """Sales, tier-1 and tier-2 difference per rep, lower-cased line and commission month."""
+MONTHLY_COLUMNS = [*GROUP, "comm_month", "sales_actual", "tier1_amount", "tier2_diff", "tier2_date"]
+
+
+def monthly_commission(facts: DataFrame, with_label: bool = False) -> DataFrame:
+    """Sales, tier-1 and tier-2 difference per rep, lower-cased line and commission month.
+
+    With ``with_label`` the greatest product-line spelling of the month is kept as
+    ``raw_label`` too, so reports get their labels from the same single pass over the facts.
+    """
     rows = with_line_key(facts).where(F.col("sales_rep").isNotNull() & F.col("line_key").isNotNull())
+    extra = [F.max("product_line").alias("raw_label")] if with_label else []
     return (rows.groupBy(*GROUP, "comm_month")
             .agg(F.sum(zero("sales_actual")).cast(SUM_T).alias("sales_actual"),
                  F.sum(zero("tier1_amount")).cast(SUM_T).alias("tier1_amount"),
                  F.sum(zero("tier2_diff")).cast(SUM_T).alias("tier2_diff"),
-                 F.max("tier2_date").alias("tier2_date")))
+                 F.max("tier2_date").alias("tier2_date"), *extra))
 
 
 def threshold_lookup(thresholds: DataFrame) -> DataFrame:
@@ -95,15 +103,19 @@ def tiered_payout_from_monthly(monthly: DataFrame, thresholds: DataFrame) -> Dat
     extra = (F.when(F.col("_hit").isNull() | (F.col("_pos") < F.col("_hit")), F.lit(0))
              .when(F.col("_pos") == F.col("_hit"), F.col("cum_diff"))
              .otherwise(F.col("tier2_diff")))
+    label = [F.max("raw_label").over(whole).alias("raw_label")] if "raw_label" in m.columns else []
     return m.select(*GROUP, "comm_month", "sales_actual", "cum_sales",
                     (F.col("tier1_amount") + extra).cast(SUM_T).alias("payout"),
                     (F.col("_hit").isNotNull() & (F.col("_pos") >= F.col("_hit"))).alias("reached"),
-                    "tier1_amount", "tier2_diff", "threshold")
+                    "tier1_amount", "tier2_diff", "threshold", *label)
+
 
+def tiered_payout(facts: DataFrame, thresholds: DataFrame, with_label: bool = False) -> DataFrame:
+    """Monthly payout with tier-2 catch-up for every rep, line and commission year.
 
-def tiered_payout(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Monthly payout with tier-2 catch-up for every rep, line and commission year."""
-    return tiered_payout_from_monthly(monthly_commission(facts), thresholds)
+    With ``with_label`` each row also carries its group's greatest product-line spelling.
+    """
+    return tiered_payout_from_monthly(monthly_commission(facts, with_label), thresholds)
 
 
 def tier2_hits(facts: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -45,36 +45,40 @@ def product_line_labels(facts: DataFrame) -> DataFrame:
 
 
 def labelled_payout(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    payout = tiered_payout(facts, thresholds)
-    labels = product_line_labels(facts).select(*GROUP, "label")
-    return null_safe_join(payout, labels, GROUP)
+    """Monthly payout with each group's display label, from one pass over the facts."""
+    payout = tiered_payout(facts, thresholds, with_label=True)
+    return payout.withColumn("label", canonical_product_line("raw_label"))
 
 
 def commission_report(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """All-rep report: payout per (commission year, product line label) and month, plus a
-    'Sub-total' row per year. Payout is computed per rep, then summed."""
+    'Sub-total' row per year. Payout is computed per rep, then summed.
+
+    Label rows and the year's sub-total come out of one rollup over the monthly payouts.
+    """
     p = labelled_payout(facts, thresholds)
-    body = (p.groupBy("comm_year", F.col("label").alias("product_line"))
-            .agg(*month_columns("payout")))
-    body = body.withColumn("total", row_total())
-    sub = (body.groupBy("comm_year")
-           .agg(*[F.sum(c).cast(SUM_T).alias(c) for c in MONTH_COLS + ["total"]])
-           .withColumn("product_line", F.lit(SUBTOTAL)))
-    return body.unionByName(sub)
+    r = p.rollup("comm_year", "label").agg(*month_columns("payout"), F.grouping_id().alias("_g"))
+    r = r.where(F.col("_g") != 3)
+    name = F.when(F.col("_g") == 1, F.lit(SUBTOTAL)).otherwise(F.col("label"))
+    return r.select("comm_year", name.alias("product_line"), *MONTH_COLS,
+                    row_total().alias("total"))
 
 
 def rep_commission_report(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One report per rep: payout by label and month, the threshold, and a 'Sub-total' row."""
+    """One report per rep: payout by label and month, the threshold, and a 'Sub-total' row.
+
+    When several lower-cased lines share a label, the threshold is that of the greatest one;
+    the sub-total row carries no threshold.
+    """
     p = labelled_payout(facts, thresholds)
-    body = (p.groupBy("sales_rep", "comm_year", F.col("label").alias("product_line"))
-            .agg(F.max_by("threshold", "line_key").alias("threshold"), *month_columns("payout")))
-    body = body.withColumn("total", row_total())
-    sub = (body.groupBy("sales_rep", "comm_year")
-           .agg(*[F.sum(c).cast(SUM_T).alias(c) for c in MONTH_COLS + ["total"]])
-           .withColumn("product_line", F.lit(SUBTOTAL))
-           .withColumn("threshold", F.lit(None).cast("decimal(15,2)")))
-    cols = ["sales_rep", "comm_year", "product_line", "threshold", *MONTH_COLS, "total"]
-    return body.select(*cols).unionByName(sub.select(*cols))
+    r = (p.rollup("sales_rep", "comm_year", "label")
+         .agg(F.max_by("threshold", "line_key").alias("threshold"), *month_columns("payout"),
+              F.grouping_id().alias("_g")))
+    r = r.where(F.col("_g").isin(0, 1))
+    name = F.when(F.col("_g") == 1, F.lit(SUBTOTAL)).otherwise(F.col("label"))
+    threshold = F.when(F.col("_g") == 0, F.col("threshold")).cast("decimal(15,2)")
+    return r.select("sales_rep", "comm_year", name.alias("product_line"), threshold.alias("threshold"),
+                    *MONTH_COLS, row_total().alias("total"))
 
 
 def format_report(report: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 def monthly_commission(spark: SparkSession, base: str) -> DataFrame:
     """Sales, tier-1 and tier-2 difference per rep, line and commission month."""
-    return C.monthly_commission(_t(spark, base).fact_history)
+    return C.monthly_commission(_t(spark, base).fact_history).select(*C.MONTHLY_COLUMNS)
 
 
 def attach_threshold(spark: SparkSession, base: str) -> DataFrame:
