@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaflow.session import cut_lineage
-
 # Largest number of rows broadcast to every task (about 100 bytes a row keeps it near 100 MB).
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -14,11 +12,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def small_or_shuffled(df: DataFrame, keys: list, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; otherwise hash-partition it on the keys.
 
-    The side is materialised once in the checkpoint folder, so the count and the join read
-    the same stored rows. Past the limit both sides of the join are shuffles, so
+    The count reads only the small side (its plan runs again inside the join, which is cheap
+    next to the large side). Past the limit both sides of the join are shuffles, so
     adaptive execution can still split a key that holds a large share of the other side.
     """
-    df = cut_lineage(df)
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df.repartition(*keys)
