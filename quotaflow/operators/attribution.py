@@ -48,6 +48,11 @@ def lookup_timeline(lines: DataFrame, timeline: DataFrame, keys=("_key",), date:
     return lines.join(tl, cond, "left").drop(*[f"_l{k}" for k in keys], "_from", "_until")
 
 
+def prepare_territory(territory: DataFrame) -> DataFrame:
+    """Validity segments of every source's keys, resolved once for many lookups."""
+    return territory_timeline(territory_for(territory), ["source", "_key"])
+
+
 def resolve_reps(probes: DataFrame, territory: DataFrame, source_col: str | None = None) -> DataFrame:
     """For probes ``(_key, _date[, source])``: the rep whose validity holds on the date.
 
@@ -68,7 +73,8 @@ def attribute_rep(lines: DataFrame, territory: DataFrame, source: str, key, on_d
     """Credit each line to the rep who owned its customer key for ``source`` on a date.
 
     The territory of the source is first turned into disjoint segments per key (see
-    :func:`territory_timeline`), so the lines need one left join and nothing else: no
+    :func:`territory_timeline`; ``territory`` may already be the segments of every source, from
+    :func:`prepare_territory`), so the lines need one left join and nothing else: no
     per-line de-duplication, no second pass over the lines. When the timeline is small it is
     broadcast and the lines keep their partitioning; a customer on a large share of all lines
     then costs nothing extra. A line with no match keeps a null rep.
@@ -76,7 +82,11 @@ def attribute_rep(lines: DataFrame, territory: DataFrame, source: str, key, on_d
     k = trim_spaces(key) if not isinstance(key, str) else trim_spaces(F.col(key))
     d = on_date if not isinstance(on_date, str) else F.col(on_date)
     lines = lines.withColumn("_key", k).withColumn("_date", d)
-    timeline = small_or_shuffled(territory_timeline(territory_for(territory, source)), ["_key"])
+    if "_from" in territory.columns:
+        segments = territory.where(F.col("source") == source).drop("source")
+    else:
+        segments = territory_timeline(territory_for(territory, source))
+    timeline = small_or_shuffled(segments, ["_key"])
     return (lookup_timeline(lines, timeline).withColumn(out, F.col("_rep"))
             .drop("_key", "_date", "_rep", "_trow"))
 

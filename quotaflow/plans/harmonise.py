@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.hashing import FACT_HASH_COLUMNS, row_hash
+from quotaflow.operators.attribution import prepare_territory
 from quotaflow.operators.commission import price_lines
 from quotaflow.operators.rows import union_sources
 from quotaflow.plans import loaders as L
 from quotaflow.schemas import FACT
+from quotaflow.session import cut_lineage
 from quotaflow.sources.grid import split_by_layout
 from quotaflow.sources.layouts import LAYOUTS
 
@@ -40,6 +42,8 @@ def loaded_lines(grid: DataFrame, uploads: DataFrame, territory: DataFrame,
     ``grid.split_by_layout``), so ten loaders cost one scan of the grid instead of ten.
     """
     g = split_by_layout(grid, uploads) if split else {n: grid for n in LAYOUTS}
+    if "_from" not in territory.columns:
+        territory = cut_lineage(prepare_territory(territory))
     return {
         "cygnus": L.load_cygnus(g["cygnus"], uploads, territory),
         "logiquip": L.load_logiquip(g["logiquip"], uploads, territory),

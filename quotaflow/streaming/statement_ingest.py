@@ -1,6 +1,7 @@
 """Land statement grids as they arrive: clean and attribute each file once.
 
-New grid rows stream in as Parquet; each micro-batch is loaded with the batch loaders against
+New grid files stream in as Parquet (a statement file's rows inside one Parquet file, so a
+micro-batch always holds whole statements); each micro-batch is loaded with the batch loaders against
 the (static) upload log and territory and appended to a landing table. Files already landed
 are skipped, and the checkpoint records committed offsets, so a restart neither loses nor
 repeats a file.
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quotaflow.plans.harmonise import loaded_lines, to_fact_lines
 from quotaflow.operators.rows import union_sources
+from quotaflow.operators.attribution import prepare_territory
 from quotaflow.schemas import STATEMENT_GRID
+from quotaflow.session import cut_lineage
 
 
 def land_batch(batch: DataFrame, uploads: DataFrame, territory: DataFrame,
@@ -25,9 +28,15 @@ def land_batch(batch: DataFrame, uploads: DataFrame, territory: DataFrame,
 
 
 def start(spark: SparkSession, grid_dir: str, uploads: DataFrame, territory: DataFrame,
-          service_lines: DataFrame, out_path: str, checkpoint: str, glob: str | None = None):
-    """Stream grid files from ``grid_dir`` into the landing table at ``out_path``."""
-    reader = spark.readStream.schema(STATEMENT_GRID).option("maxFilesPerTrigger", 1)
+          service_lines: DataFrame, out_path: str, checkpoint: str, glob: str | None = None,
+          files_per_batch: int = 8):
+    """Stream grid files from ``grid_dir`` into the landing table at ``out_path``.
+
+    The territory is resolved into validity segments once, when the stream starts, and every
+    micro-batch reuses that stored copy.
+    """
+    territory = cut_lineage(prepare_territory(territory))
+    reader = spark.readStream.schema(STATEMENT_GRID).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(grid_dir)

@@ -37,3 +37,22 @@ def test_matches_sequential_version(spark, name, folder):
     got = sorted((norm(r) for r in JOBS[name](spark, base).collect()), key=repr)
     exp = sorted((norm(r) for r in getattr(bf, name)()), key=repr)
     assert got == exp
+
+
+def test_harmonised_lines_agree_with_each_loader(spark):
+    """The full load (grid split once, territory resolved once) credits the same reps."""
+    from quotaflow.plans import harmonise as H
+    from quotaflow.plans import loaders as L
+    from quotaflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    g, u, terr = t.statement_grid, t.statement_uploads, t.rep_territory
+    h = H.harmonise_lines(g, u, terr, t.rep_rates, t.service_lines)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in
+           h.select("file_id", "row_no", "sales_rep", "sales_actual").collect()}
+    parts = [(L.load_cygnus(g, u, terr), "invoice_total"), (L.load_logiquip(g, u, terr), "doc_amt"),
+             (L.load_sunoptic(g, u, terr), "line_amount"), (L.load_novo(g, u, terr), "extension"),
+             (L.load_chemence(g, u, terr), "sales_total"), (L.load_ternio(g, u, terr), "paid")]
+    for df, amount in parts:
+        for r in df.select("file_id", "row_no", "sales_rep", amount).collect():
+            assert got[(r[0], r[1])] == (r[2], r[3])
