@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.display import attainment, format_money, format_threshold
 from quotaflow.functions.labels import canonical_product_line
+from quotaflow.session import cut_lineage
 from quotaflow.operators.commission import (GROUP, SUM_T, attach_threshold, monthly_commission,
-                                            null_safe_join, tiered_payout, with_line_key, zero)
+                                            null_safe_join, tiered_payout,
+                                            tiered_payout_from_monthly, with_line_key, zero)
 
 MONTH_COLS = [f"m{m:02d}" for m in range(1, 13)]
 SUBTOTAL = "Sub-total"
@@ -184,14 +186,42 @@ def _dashboard(spine: DataFrame, keys: list, sales: DataFrame, payout: DataFrame
 DASHBOARD_YEARS = (2024, 2025)
 
 
+def dashboard_sums(facts: DataFrame, by_rep: bool = False) -> tuple:
+    """Revenue-month sales per line and commission-month sums per rep and line, in one pass.
+
+    Both calendars come out of a single grouping-sets aggregation over the facts, stored in the
+    checkpoint folder, so the dashboard reads the fact table once. Returns (sales by line and revenue month, monthly
+    commission sums by rep, line and commission month).
+    """
+    f = with_line_key(facts).where(F.col("line_key").isNotNull())
+    if by_rep:
+        f = f.where(F.col("sales_rep").isNotNull())
+    rev_keys = (["sales_rep"] if by_rep else []) + ["line_key", "rev_year", "rev_month"]
+    keys = ["line_key", "rev_year", "rev_month", "sales_rep", "comm_year", "comm_month"]
+    g = (f.groupingSets([rev_keys, ["sales_rep", "line_key", "comm_year", "comm_month"]], *keys)
+         .agg(F.sum(zero("sales_actual")).cast(SUM_T).alias("sales_actual"),
+              F.sum(zero("rev_actual")).cast(SUM_T).alias("rev_actual"),
+              F.sum(zero("tier1_amount")).cast(SUM_T).alias("tier1_amount"),
+              F.sum(zero("tier2_diff")).cast(SUM_T).alias("tier2_diff"),
+              F.max("tier2_date").alias("tier2_date"),
+              F.grouping("rev_year").alias("_by_commission")))
+    # The aggregate is small and read three ways; storing it keeps the fact scan to one
+    # (each reader would otherwise get its own column-pruned scan of the facts).
+    g = cut_lineage(g)
+    sales = (g.where(F.col("_by_commission") == 0)
+             .select(*(["sales_rep"] if by_rep else []), "line_key", F.col("rev_year").alias("year"),
+                     F.col("rev_month").alias("month"), "sales_actual", "rev_actual"))
+    monthly = (g.where((F.col("_by_commission") == 1) & F.col("sales_rep").isNotNull())
+               .select(*GROUP, "comm_month", "sales_actual", "tier1_amount", "tier2_diff", "tier2_date"))
+    return sales, monthly
+
+
 def performance_summary(facts: DataFrame, thresholds: DataFrame, objectives: DataFrame,
                         years=DASHBOARD_YEARS) -> DataFrame:
     """Twelve months per (year, line): sales, objective, attainment, revenue, payout, margin."""
-    lines = with_line_key(facts).where(F.col("line_key").isNotNull()).select("line_key").distinct()
-    spine = _year_month_spine(lines, years)
-    sales = (monthly_sales(facts).withColumnRenamed("rev_year", "year")
-             .withColumnRenamed("rev_month", "month").drop("rows"))
-    payout = (tiered_payout(facts, thresholds)
+    sales, monthly = dashboard_sums(facts)
+    spine = _year_month_spine(sales.select("line_key").distinct(), years)
+    payout = (tiered_payout_from_monthly(monthly, thresholds)
               .groupBy("line_key", F.col("comm_year").alias("year"), F.col("comm_month").alias("month"))
               .agg(F.sum("payout").alias("payout")))
     obj = (monthly_objectives(objectives).groupBy("line_key", "year", "month")
@@ -202,14 +232,10 @@ def performance_summary(facts: DataFrame, thresholds: DataFrame, objectives: Dat
 def rep_performance_summary(facts: DataFrame, thresholds: DataFrame, objectives: DataFrame,
                             years=DASHBOARD_YEARS) -> DataFrame:
     """The dashboard per rep: that rep's own sales, objective, revenue and payout."""
-    keyed = with_line_key(facts).where(F.col("sales_rep").isNotNull() & F.col("line_key").isNotNull())
-    pairs = keyed.select("sales_rep", "line_key").distinct()
+    sales, monthly = dashboard_sums(facts, by_rep=True)
+    pairs = monthly.select("sales_rep", "line_key").union(sales.select("sales_rep", "line_key")).distinct()
     spine = _year_month_spine(pairs, years)
-    sales = (keyed.groupBy("sales_rep", "line_key", F.col("rev_year").alias("year"),
-                           F.col("rev_month").alias("month"))
-             .agg(F.sum(zero("sales_actual")).alias("sales_actual"),
-                  F.sum(zero("rev_actual")).alias("rev_actual")))
-    payout = (tiered_payout(facts, thresholds)
+    payout = (tiered_payout_from_monthly(monthly, thresholds)
               .select("sales_rep", "line_key", F.col("comm_year").alias("year"),
                       F.col("comm_month").alias("month"), "payout"))
     obj = monthly_objectives(objectives)
