@@ -45,16 +45,38 @@ def drop_marker_rows(df: DataFrame, col, marker: str) -> DataFrame:
     return df.where(~contains_marker(c, marker))
 
 
-def forward_fill(df: DataFrame, cols: list, order: Window | None = None) -> DataFrame:
+# Rows per ordered chunk of a file in fill-down: bounds what one window task holds, so a
+# file of any size is filled by many tasks.
+FILL_CHUNK_ROWS = 4096
+
+
+def forward_fill(df: DataFrame, cols: list, chunk_rows: int | None = None,
+                 typed: tuple = ()) -> DataFrame:
     """Fill blank cells with the last non-blank value above in the same file, trimmed.
 
-    Non-blank cells are trimmed too; a blank with nothing above stays null. The window is
-    partitioned by file, so files never share values and files are filled in parallel.
+    Non-blank cells are trimmed too; a blank with nothing above stays null. Columns named in
+    ``typed`` are not text: a null there takes the last non-null value above, unchanged. Files never share
+    values. "Last non-blank value" combines across pieces, so each file is cut into chunks of
+    consecutive row numbers: a window fills within each chunk, each chunk reports its last
+    value per column, and a small window over those reports carries values into the chunks
+    below. No task ever holds more than one chunk of a file.
     """
-    w = order or running()
-    filled = {c: F.last(F.when(~is_blank(c), strip_ws(c)), ignorenulls=True).over(w).alias(c)
-              for c in cols}
-    return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
+    keys = ["file_id", "_chunk"]
+    chunk_rows = chunk_rows or FILL_CHUNK_ROWS
+    r = df.withColumn("_chunk", F.floor(F.col("row_no") / F.lit(chunk_rows)))
+    vals = {c: F.col(c) if c in typed else F.when(~is_blank(c), strip_ws(c)) for c in cols}
+    w = Window.partitionBy(*keys).orderBy("row_no").rowsBetween(Window.unboundedPreceding,
+                                                                 Window.currentRow)
+    r = r.select("*", *[F.last(v, ignorenulls=True).over(w).alias(f"_in_{c}") for c, v in vals.items()])
+    ends = r.groupBy(*keys).agg(*[
+        F.max(F.when(F.col(f"_in_{c}").isNotNull(), F.struct("row_no", f"_in_{c}")))[f"_in_{c}"]
+        .alias(f"_end_{c}") for c in cols])
+    above = Window.partitionBy("file_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, *[F.last(f"_end_{c}", ignorenulls=True).over(above).alias(f"_carry_{c}")
+                                 for c in cols])
+    r = r.join(carry, keys, "left")
+    filled = {c: F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).alias(c) for c in cols}
+    return r.select(*[filled.get(c, F.col(c)) for c in df.columns])
 
 
 def repeated_lines(grid: DataFrame) -> DataFrame:

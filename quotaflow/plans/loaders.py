@@ -18,7 +18,7 @@ from quotaflow.functions.numbers import parse_money, parse_percent
 from quotaflow.operators.attribution import attribute_rep, service_line_lookup
 from quotaflow.operators.ledger import pair_payments
 from quotaflow.operators.pages import stitch_address_rows, strip_page_furniture
-from quotaflow.operators.rows import blank_cell, contains_marker, drop_blank_rows, forward_fill, running
+from quotaflow.operators.rows import blank_cell, contains_marker, drop_blank_rows, forward_fill
 from quotaflow.sources.grid import at, cell, file_rows, layout_files, layout_rows
 
 # Date forms per supplier.
@@ -78,8 +78,8 @@ def load_logiquip(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
                  parse_percent(cell("Comm Rate"), "divide", decimal_comma=True).alias("comm_rate"),
                  parse_money(cell("Doc Amt")).alias("doc_amt"),
                  parse_money(cell("Comm Amt")).alias("comm_amt"))
-    r = forward_fill(r, ["rep", "customer", "po_number", "zip", "item_class"])
-    r = r.withColumn("rev_date", F.last("rev_date", ignorenulls=True).over(running()))
+    r = forward_fill(r, ["rep", "customer", "po_number", "zip", "item_class", "rev_date"],
+                     typed=("rev_date",))
     r = r.where(F.col("comm_rate").isNotNull())
     r = forward_fill(r, ["agency", "contract", "doc_num", "customer", "po_number", "zip"])
     r = r.withColumn("zip", normalize_id("zip"))

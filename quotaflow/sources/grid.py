@@ -7,7 +7,7 @@ file and joined to the file's rows, and each named cell is ``cells[position of n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,14 +37,17 @@ def file_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
 def with_header(rows: DataFrame) -> DataFrame:
     """Data rows below each file's header row, each carrying the trimmed header names.
 
-    ``rows`` are file rows (see :func:`file_rows`). The header is taken with a window over the
-    file, so the grid is scanned once and the rows are partitioned by file, which is the
-    partitioning the fill-down and pairing windows need next (no further shuffle).
+    ``rows`` are file rows (see :func:`file_rows`). Header rows sit near the top of every file,
+    so the header side is read with a ``row_no`` bound that reaches the Parquet scan and skips
+    row groups deep inside large files; the one-row-per-file header table is then joined on
+    ``file_id`` (broadcast when adaptive execution measures it small, otherwise a shuffle join
+    that can split a very large file). No window runs over a whole file.
     """
-    names = F.when(F.col("row_no") == F.col("header_row"),
-                   F.transform("cells", lambda x: strip_ws(x)))
-    data = rows.withColumn("header", F.first(names, ignorenulls=True).over(Window.partitionBy("file_id")))
-    return data.where(F.col("row_no") > F.col("header_row"))
+    top = max(lay.header_row for lay in LAYOUTS.values() if lay.header_row is not None)
+    header = (rows.where(F.col("row_no") <= top).where(F.col("row_no") == F.col("header_row"))
+              .select("file_id", F.transform("cells", lambda x: strip_ws(x)).alias("header")))
+    data = rows.where(F.col("row_no") > F.col("header_row"))
+    return data.join(header, "file_id", "left")
 
 
 def cell(name: str) -> Column:

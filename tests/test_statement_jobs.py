@@ -56,3 +56,15 @@ def test_harmonised_lines_agree_with_each_loader(spark):
     for df, amount in parts:
         for r in df.select("file_id", "row_no", "sales_rep", amount).collect():
             assert got[(r[0], r[1])] == (r[2], r[3])
+
+
+@pytest.mark.parametrize("name", ["load_cygnus", "load_logiquip", "load_summit_sheet", "forward_fill"])
+def test_fill_down_across_small_chunks(spark, monkeypatch, name):
+    """Cutting files into chunks of a few rows gives the same fill-down as whole files."""
+    from quotaflow.operators import rows
+    monkeypatch.setattr(rows, "FILL_CHUNK_ROWS", 5)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bf.init(base)
+    got = sorted((norm(r) for r in JOBS[name](spark, base).collect()), key=repr)
+    exp = sorted((norm(r) for r in getattr(bf, name)()), key=repr)
+    assert got == exp
