@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.cells import all_blank, is_blank, strip_ws
+from quotaflow.session import cut_lineage
 
 
 
@@ -68,6 +69,9 @@ def forward_fill(df: DataFrame, cols: list, chunk_rows: int | None = None,
     w = Window.partitionBy(*keys).orderBy("row_no").rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     r = r.select("*", *[F.last(v, ignorenulls=True).over(w).alias(f"_in_{c}") for c, v in vals.items()])
+    # The chunk-filled rows feed both the chunk summaries and the final join; storing them once
+    # keeps the statement rows from being read and shuffled twice.
+    r = cut_lineage(r)
     ends = r.groupBy(*keys).agg(*[
         F.max(F.when(F.col(f"_in_{c}").isNotNull(), F.struct("row_no", f"_in_{c}")))[f"_in_{c}"]
         .alias(f"_end_{c}") for c in cols])
