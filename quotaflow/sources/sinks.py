@@ -97,6 +97,17 @@ def refresh_source_slice(spark: SparkSession, path: str, rates: DataFrame, data_
     overwrite_partitions(spark, path, new)
 
 
+def restamp_tier2_dates(spark: SparkSession, path: str, thresholds: DataFrame) -> None:
+    """Write freshly computed tier-2 dates into every stored fact row.
+
+    A threshold crossing can move dates in any revenue month of a rep's line, so every
+    partition is rewritten (staged first, since the new rows are computed from the old ones).
+    """
+    from quotaflow.operators.commission import stamp_tier2_dates
+    new = stamp_tier2_dates(read_fact_store(spark, path), thresholds).select(*FACT_COLS)
+    overwrite_partitions(spark, path, new)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace a whole (small) table, staged so it may read its own previous version."""
     stage = _staging(spark)
