@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.display import attainment, format_money, format_threshold
 from quotaflow.functions.labels import canonical_product_line
 from quotaflow.session import cut_lineage
-from quotaflow.operators.commission import (GROUP, SUM_T, attach_threshold, monthly_commission,
-                                            null_safe_join, tiered_payout,
+from quotaflow.operators.commission import (GROUP, SUM_T, null_safe_join, tiered_payout,
                                             tiered_payout_from_monthly, with_line_key, zero)
 
 MONTH_COLS = [f"m{m:02d}" for m in range(1, 13)]

@@ -11,7 +11,6 @@ them. Tier-2 dates are derived from the stored lines when the table is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotaflow.operators import commission as C
 from quotaflow.plans.ingest import FACT_COLS, gated_lines, latest_per_period

@@ -205,19 +205,15 @@ def parse_percent(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     c = _named(t, PERCENT_COLUMNS)
     v = F.col("value")
-    rate = (F.when(F.col("source") == "cygnus", parse_percent_expr(v, "as_is", True))
-            .when(F.col("source") == "logiquip", parse_percent_expr(v, "divide", True))
-            .when(F.col("source") == "inspektor", parse_percent_expr(v, "divide", False))
-            .when(F.col("source") == "sunoptic", parse_percent_expr(v, "as_is", False))
-            .when(F.col("source") == "novo", parse_percent_expr(v, "auto", True)))
+    rate = (F.when(F.col("source") == "cygnus", parse_percent_col(v, "as_is", decimal_comma=True))
+            .when(F.col("source") == "logiquip", parse_percent_col(v, "divide", decimal_comma=True))
+            .when(F.col("source") == "inspektor", parse_percent_col(v, "divide"))
+            .when(F.col("source") == "sunoptic", parse_percent_col(v, "as_is"))
+            .when(F.col("source") == "novo", parse_percent_col(v, "auto")))
     return c.select("file_id", "row_no", "column", F.col("value").alias("raw"),
                     rate.cast("decimal(12,6)").alias("rate"))
 
 
-def parse_percent_expr(c, mode, comma):
-    return parse_percent_col(c, mode, decimal_comma=comma)
-
-
 ID_COLUMNS = {"chemence": ["Account Number", "Source ID"], "logiquip": ["Ship To Zip"],
               "summit_sheet": ["Invoice #"], "ternio": ["Num"]}
 
