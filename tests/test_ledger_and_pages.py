@@ -50,7 +50,11 @@ def test_worked_ledger(spark):
         [("Acme", D("100.00"), D("7.00")), ("Acme", D("50.00"), D("3.50"))]
 
 
-def test_pairing_matches_loop_on_all_short_sequences(spark):
+import pytest
+
+
+@pytest.mark.parametrize("chunk", [None, 1, 2, 3])
+def test_pairing_matches_loop_on_all_short_sequences(spark, chunk):
     kinds = [("C", None), (None, "Payment"), (None, "Invoice")]
     cases = []
     for n in range(1, 6):
@@ -64,7 +68,7 @@ def test_pairing_matches_loop_on_all_short_sequences(spark):
         expected += [(f"f{k}",) + e for e in sequential(case)]
     df = spark.createDataFrame([tuple(r.values()) for r in rows], SCHEMA)
     got = [(r["file_id"], r["row_no"], r["client"], r["pay_date"], r["invoice_date"], r["num"],
-            str(int(r["paid"]))) for r in pair_payments(df).collect()]
+            str(int(r["paid"]))) for r in pair_payments(df, chunk_rows=chunk).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 

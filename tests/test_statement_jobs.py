@@ -68,3 +68,15 @@ def test_fill_down_across_small_chunks(spark, monkeypatch, name):
     got = sorted((norm(r) for r in JOBS[name](spark, base).collect()), key=repr)
     exp = sorted((norm(r) for r in getattr(bf, name)()), key=repr)
     assert got == exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ledger_pairing_across_small_chunks(spark, monkeypatch, folder):
+    """Cutting ledgers into chunks of three rows gives the same pairs as whole files."""
+    from quotaflow.operators import ledger
+    monkeypatch.setattr(ledger, "LEDGER_CHUNK_ROWS", 3)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    bf.init(base)
+    got = sorted((norm(r) for r in sj.pair_payments(spark, base).collect()), key=repr)
+    exp = sorted((norm(r) for r in bf.pair_payments()), key=repr)
+    assert got == exp
