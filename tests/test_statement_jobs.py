@@ -80,3 +80,15 @@ def test_ledger_pairing_across_small_chunks(spark, monkeypatch, folder):
     got = sorted((norm(r) for r in sj.pair_payments(spark, base).collect()), key=repr)
     exp = sorted((norm(r) for r in bf.pair_payments()), key=repr)
     assert got == exp
+
+
+@pytest.mark.parametrize("name", ["strip_page_furniture", "stitch_address_rows"])
+def test_page_rules_across_small_chunks(spark, monkeypatch, name):
+    """Cutting page grids into chunks of two rows gives the same rows as whole files."""
+    from quotaflow.operators import pages
+    monkeypatch.setattr(pages, "PAGE_CHUNK_ROWS", 2)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    bf.init(base)
+    got = sorted((norm(r) for r in JOBS[name](spark, base).collect()), key=repr)
+    exp = sorted((norm(r) for r in getattr(bf, name)()), key=repr)
+    assert got == exp
