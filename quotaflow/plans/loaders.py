@@ -67,7 +67,7 @@ def load_cygnus(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> Da
 # --- Logiquip ---------------------------------------------------------------------------------
 
 def load_logiquip(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> DataFrame:
-    """Logiquip lines: two fill-down passes around the rate filter, ZIP-customer key, exact date."""
+    """Logiquip lines: grouped cells filled around the rate filter, ZIP-customer key, exact date."""
     r = drop_blank_rows(layout_rows(grid, uploads, "logiquip"))
     r = r.where(~contains_marker(cell("Doc Num"), "total"))
     names = {"rep": "Rep", "customer": "Customer", "po_number": "PO Number", "zip": "Ship To Zip",
@@ -78,10 +78,15 @@ def load_logiquip(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
                  parse_percent(cell("Comm Rate"), "divide", decimal_comma=True).alias("comm_rate"),
                  parse_money(cell("Doc Amt")).alias("doc_amt"),
                  parse_money(cell("Comm Amt")).alias("comm_amt"))
-    r = forward_fill(r, ["rep", "customer", "po_number", "zip", "item_class", "rev_date"],
-                     typed=("rev_date",))
-    r = r.where(F.col("comm_rate").isNotNull())
-    r = forward_fill(r, ["agency", "contract", "doc_num", "customer", "po_number", "zip"])
+    # Agency, contract and doc number are filled only from rows that keep a rate (the rows
+    # without one are dropped before that fill); customer, PO and ZIP were already filled from
+    # every row, so filling them again over the kept rows changes nothing. One pass does both.
+    has_rate = F.col("comm_rate").isNotNull()
+    for c in ["agency", "contract", "doc_num"]:
+        r = r.withColumn(c, F.when(has_rate, F.col(c)))
+    r = forward_fill(r, ["rep", "customer", "po_number", "zip", "item_class", "rev_date", "agency",
+                         "contract", "doc_num"], typed=("rev_date",))
+    r = r.where(has_rate)
     r = r.withColumn("zip", normalize_id("zip"))
     r = r.withColumn("key", composite_key("zip", "customer"))
     r = attribute_rep(r, territory, "Logiquip", "key", "rev_date")
