@@ -48,6 +48,31 @@ def lookup_timeline(lines: DataFrame, timeline: DataFrame, keys=("_key",), date:
     return lines.join(tl, cond, "left").drop(*[f"_l{k}" for k in keys], "_from", "_until")
 
 
+def territory_overlaps(territory: DataFrame) -> DataFrame:
+    """Validity segments of a key that more than one territory row covers.
+
+    One row per (source, key, segment) with the number of covering rows, the number of
+    different reps among them and the row that wins (lowest sheet row). Output grows with the
+    segments, never with pairs of rows.
+    """
+    t = territory_for(territory)
+    keys = ["source", "_key"]
+    starts = t.select(*keys, F.col("valid_from").alias("_from"))
+    ends = t.where(F.col("valid_until").isNotNull()).select(*keys, F.col("valid_until").alias("_from"))
+    bounds = starts.union(ends).where(F.col("_from").isNotNull()).distinct()
+    seg = bounds.withColumn("_until", F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from")))
+    r = t.select(F.col("source").alias("_ts"), F.col("_key").alias("_tk"), "_rep", "_trow",
+                 "valid_from", "valid_until")
+    cond = [seg["source"] == r["_ts"], seg["_key"] == r["_tk"], r["valid_from"] <= seg["_from"],
+            r["valid_until"].isNull() | (seg["_from"] < r["valid_until"])]
+    cover = (seg.join(r, cond).groupBy(*keys, "_from", "_until")
+             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("_rep").alias("reps"),
+                  F.min("_trow").alias("winning_row_no")))
+    return cover.where(F.col("rows") > 1).select(
+        "source", F.col("_key").alias("field_value"), F.col("_from").alias("segment_from"),
+        F.col("_until").alias("segment_until"), "rows", "reps", "winning_row_no")
+
+
 def prepare_territory(territory: DataFrame) -> DataFrame:
     """Validity segments of every source's keys, resolved once for many lookups."""
     return territory_timeline(territory_for(territory), ["source", "_key"])

@@ -205,6 +205,12 @@ def attribute_rep_undated(spark: SparkSession, base: str) -> DataFrame:
     return undated(_t(spark, base).rep_territory)
 
 
+def territory_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Validity segments covered by more than one territory row, with the winning row."""
+    from quotaflow.operators.attribution import territory_overlaps as overlaps
+    return overlaps(_t(spark, base).rep_territory)
+
+
 def service_line_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Service line to product line, the last listed mapping winning."""
     from quotaflow.operators.attribution import service_line_lookup as lookup

@@ -67,3 +67,11 @@ def test_replace_by_line(spark):
     S.replace_periods_by_line(spark, store, one_line, "QuickBooks")
     got = sorted((r["file_id"], r["product_line"]) for r in S.read_fact_store(spark, store).collect())
     assert got == [("m", "A")]
+
+
+def test_overlapping_segments_are_reported(spark):
+    from quotaflow.operators.attribution import territory_overlaps
+    terr = spark.createDataFrame(TERR, REP_TERRITORY)
+    got = [(r["source"], r["field_value"], str(r["segment_from"]), r["segment_until"], r["rows"],
+            r["reps"], r["winning_row_no"]) for r in territory_overlaps(terr).collect()]
+    assert got == [("Cygnus", "Acme", "2025-03-15", None, 2, 2, 2)]

@@ -48,6 +48,7 @@ JOBS = {
     "canonical_product_line": jobs.canonical_product_line_job,
     "ytd_totals": jobs.ytd_totals,
     "performance_matrix": jobs.performance_matrix,
+    "territory_overlaps": jobs.territory_overlaps,
 }
 
 
