@@ -218,3 +218,27 @@ def payout_reconciliation(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     s = stamped_payout(facts).withColumnRenamed("payout", "stamped_total")
     out = null_safe_join(g, s, GROUP).withColumn("stamped_total", zero("stamped_total").cast(SUM_T))
     return out.withColumn("differs", F.col("stamped_total") != F.col("catchup_total"))
+
+
+def payout_lines(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each fact line's share of the catch-up payout: what it pays and in which month.
+
+    A line always pays its tier-1 amount in its own commission month. Its tier-2 difference is
+    paid in the month the group reaches its threshold when the line is from that month or
+    earlier (the catch-up), in its own month when later, and never when the group does not
+    reach the threshold that year. Summed per group month this gives the monthly payout.
+    """
+    p = tiered_payout(facts, thresholds)
+    hits = p.groupBy(*GROUP).agg(F.min(F.when(F.col("reached"), F.col("comm_month"))).alias("_hit"))
+    rows = with_line_key(facts).where(F.col("sales_rep").isNotNull() & F.col("line_key").isNotNull())
+    j = null_safe_join(rows, hits, GROUP)
+    paid_month = F.when(F.col("_hit").isNotNull() & F.col("comm_month").isNotNull(),
+                        F.greatest(F.col("comm_month"), F.col("_hit")))
+    status = (F.when(F.col("_hit").isNull(), F.lit("lapsed"))
+              .when(F.col("comm_month") < F.col("_hit"), F.lit("deferred"))
+              .when(F.col("comm_month") == F.col("_hit"), F.lit("released"))
+              .otherwise(F.lit("paid")))
+    return j.select("file_id", "row_no", *GROUP, "comm_month", "sales_actual",
+                    zero("tier1_amount").cast("decimal(15,2)").alias("tier1_amount"),
+                    zero("tier2_diff").cast("decimal(15,2)").alias("tier2_diff"),
+                    status.alias("diff_status"), paid_month.alias("diff_paid_month"))

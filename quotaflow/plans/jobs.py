@@ -88,6 +88,12 @@ def price_fact_lines(spark: SparkSession, base: str) -> DataFrame:
                                                      "tier1_amount", "tier2_diff")
 
 
+def rep_statement_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Line-level detail behind each rep's monthly payout: tier-1 and when its tier-2 difference pays."""
+    t = _t(spark, base)
+    return C.payout_lines(t.fact_history, t.tier_thresholds)
+
+
 def payout_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Catch-up payout against the closed form and the stamped-date payout."""
     t = _t(spark, base)

@@ -115,3 +115,20 @@ def test_first_rate_row_wins(spark):
                                   "tier1_rate decimal(9,6), tier2_rate decimal(9,6)")
     r = C.first_rates(rates).collect()
     assert len(r) == 1 and r[0]["row_no"] == 1 and r[0]["rep_category"] == "y"
+
+
+def test_line_detail_sums_to_monthly_payout(spark, odd_dir):
+    from quotaflow.sources.tables import Tables
+    t = Tables(spark, odd_dir)
+    lines = C.payout_lines(t.fact_history, t.tier_thresholds).where("comm_month IS NOT NULL")
+    per_month = {}
+    for r in lines.collect():
+        k = (r["sales_rep"], r["line_key"], r["comm_year"])
+        per_month[k + (r["comm_month"],)] = per_month.get(k + (r["comm_month"],), D(0)) + r["tier1_amount"]
+        if r["diff_paid_month"] is not None:
+            key = k + (r["diff_paid_month"],)
+            per_month[key] = per_month.get(key, D(0)) + r["tier2_diff"]
+    payouts = C.tiered_payout(t.fact_history, t.tier_thresholds).where("comm_month IS NOT NULL").collect()
+    for p in payouts:
+        k = (p["sales_rep"], p["line_key"], p["comm_year"], p["comm_month"])
+        assert per_month.get(k, D(0)) == p["payout"]
