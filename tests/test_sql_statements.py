@@ -3,7 +3,7 @@
 import pytest
 
 from quotaflow.plans import jobs
-from quotaflow.plans.reference_sql import statements
+from quotaflow.plans.sql_statements import statements
 
 from .conftest import duck_rows, rows_of
 
