@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotaflow.plans import jobs
+from quotaflow.plans import jobs, statement_jobs
 from quotaflow.plans.sql_statements import statements
 
 from .conftest import duck_rows, rows_of
@@ -51,6 +51,8 @@ JOBS = {
     "territory_overlaps": jobs.territory_overlaps,
     "format_report": jobs.format_report,
     "scan_fact_table": jobs.scan_fact_table,
+    "attribute_rep": jobs.attribute_rep,
+    "duplicate_uploads": statement_jobs.duplicate_uploads,
 }
 
 
