@@ -53,6 +53,8 @@ JOBS = {
     "scan_fact_table": jobs.scan_fact_table,
     "attribute_rep": jobs.attribute_rep,
     "duplicate_uploads": statement_jobs.duplicate_uploads,
+    "repeated_lines": statement_jobs.repeated_lines,
+    "stamp_upload_periods": statement_jobs.stamp_upload_periods,
 }
 
 
