@@ -55,6 +55,7 @@ JOBS = {
     "duplicate_uploads": statement_jobs.duplicate_uploads,
     "repeated_lines": statement_jobs.repeated_lines,
     "stamp_upload_periods": statement_jobs.stamp_upload_periods,
+    "drop_blank_rows": statement_jobs.drop_blank_rows,
 }
 
 
