@@ -56,6 +56,7 @@ JOBS = {
     "repeated_lines": statement_jobs.repeated_lines,
     "stamp_upload_periods": statement_jobs.stamp_upload_periods,
     "drop_blank_rows": statement_jobs.drop_blank_rows,
+    "exclude_quickbooks_lines": statement_jobs.exclude_quickbooks_lines,
 }
 
 
