@@ -70,3 +70,17 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df, name: str):
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+
+    Like ``cut_lineage``, but columnar: later reads take only the columns they need, and the row
+    count is free. The folder is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
