@@ -1,6 +1,6 @@
 """Remove byte strings that an earlier document already has, with a sorted suffix array.
 
-Method: deep-shallow sorting. A multikey quicksort orders suffixes by their first bytes; groups
+Method: deep-shallow sorting. A multikey sort orders suffixes by their first bytes; groups
 that still agree there are put in order by a blind trie, which compares each suffix with only one
 other. In the sorted order equal strings are neighbours. Sorting is spread over shards: suffixes
 that can have a string in common always meet in one shard.
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from quotaflow.llm import text_arrays as ta
 from quotaflow.llm.repeats import Windows, pieces_of, without_repeats
 
-SHALLOW_WORDS = 2
-SMALL = 12
+# Eight bytes each.
+SHALLOW_WORDS = 4
 
 
 class Branch:
@@ -76,28 +76,23 @@ def suffix_order(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
         column = np.ndarray((len(data) + 1,), ">u8", padded.data, offset=8 * j, strides=(1,))[at].astype(np.uint64)
         spare = 8 * max(0, 8 * (j + 1) - length)
         keys[:, j] = column >> np.uint64(spare) << np.uint64(spare)
-    order, new, n = np.empty(len(at), np.int64), np.zeros(len(at), bool), 0
-    stack = [(np.arange(len(at)), 0)] if len(at) else []
-    while stack:
-        group, depth = stack.pop()
-        if len(group) > SMALL and depth < min(SHALLOW_WORDS, words):
-            column = keys[group, depth]
-            pivot = column[len(column) // 2]
-            for part, deeper in ((column > pivot, 0), (column == pivot, 1), (column < pivot, 0)):
-                if part.any():
-                    stack.append((group[part], depth + deeper))
-            continue
-        new[n] = True
-        if len(group) > 1 and (keys[group[1:]] != keys[group[0]]).any():
-            raw = keys[group].astype(">u8").tobytes()
-            size, k = 8 * words, n
-            for same in blind_trie_order([raw[i:i + size] for i in range(0, len(raw), size)]):
-                new[k] = True
-                order[k:k + len(same)] = group[same]
-                k += len(same)
-        else:
-            order[n:n + len(group)] = group
-        n += len(group)
+    order, new = np.arange(len(at)), np.zeros(len(at), bool)
+    new[:1] = True
+    for j in range(min(SHALLOW_WORDS, words)):
+        # One level of the multikey sort: all groups that agree so far are sorted by their next bytes.
+        group = np.cumsum(new)
+        order = order[np.lexsort((keys[order, j], group))]
+        new[1:] |= keys[order[1:], j] != keys[order[:-1], j]
+    heads = np.flatnonzero(new)
+    same = (keys[order] == keys[order[heads[np.cumsum(new) - 1]]]).all(1)
+    edges = np.append(heads, len(order))
+    for g in np.flatnonzero(~np.logical_and.reduceat(same, heads)) if len(heads) else ():
+        k, group = edges[g], order[edges[g]:edges[g + 1]].copy()
+        raw, size = keys[group].astype(">u8").tobytes(), 8 * words
+        for equal in blind_trie_order([raw[i:i + size] for i in range(0, len(raw), size)]):
+            new[k] = True
+            order[k:k + len(equal)] = group[equal]
+            k += len(equal)
     return order, new
 
 
