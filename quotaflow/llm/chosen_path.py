@@ -106,7 +106,8 @@ def split_buckets(texts: DataFrame) -> DataFrame:
     rows = rows.select("text_id", "sketch", "run", "picks", F.xxhash64("run", "pick").alias("bucket"))
     done = []
     for level in range(1, LEVELS + 1):
-        sizes = rows.groupBy("bucket").count().where("count > 1")
+        # Stored before the join, so that Spark can split the texts of a large bucket.
+        sizes = store(rows.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
         sized = store(rows.join(sizes, "bucket"), "buckets")
         done.append(sized.where(F.col("count") <= BUCKET).select("bucket", "text_id", "sketch"))
         large = sized.where(F.col("count") > BUCKET)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.session import store
+
 
 def line_keys(text: str | Column) -> Column:
     """A fingerprint of each line, without the white space around it; null for blank lines."""
@@ -41,7 +43,9 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     A null text stays null and counts as a page without lines; rows without a host form one host;
     repeated rows count once and are treated alike; an empty table gives an empty one.
     """
-    found = boilerplate(docs, host_col, text_col, ratio, min_pages).withColumnRenamed("host", "__host")
+    # Stored, the lines have a known size: Spark sends them to every task if they are few, and can otherwise
+    # split the documents of a large host.
+    found = store(boilerplate(docs, host_col, text_col, ratio, min_pages).withColumnRenamed("host", "__host"), "boilerplate")
     joined = docs.join(found, F.coalesce(docs[host_col].cast("string"), F.lit("")) == found["__host"], "left")
     lines = F.split(F.col(text_col), "\n")
     stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate", F.xxhash64(F.trim(x))) & (F.trim(x) != ""), F.lit(False)))
