@@ -61,7 +61,7 @@ def matching_rule(rules: list[tuple[str, str]]) -> Column:
 
 def features(weights: int) -> Column:
     """The numbers of the distinct n-grams in host and path."""
-    letters = F.split(F.concat(F.lit("^"), "host", "path", F.lit("$$$$")), "")
+    letters = F.split(F.concat(F.lit("^"), "host", "path", F.lit("$" * max(GRAMS))), "")
     grams = [F.transform(F.sequence(F.lit(1), F.size(letters) - n + 1), lambda i, n=n: F.array_join(F.slice(letters, i, n), "")) for n in GRAMS]
     return F.array_distinct(F.transform(F.concat(*grams), lambda g: F.pmod(F.xxhash64(g), F.lit(weights)).cast("int")))
 
