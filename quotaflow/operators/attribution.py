@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.cells import strip_ws, trim_spaces
-from quotaflow.operators.joins import small_or_shuffled
 
 
 def territory_for(territory: DataFrame, source: str | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def resolve_reps(probes: DataFrame, territory: DataFrame, source_col: str | None
     keys = ["_key"] + (["source"] if source_col else [])
     if source_col and source_col != "source":
         probes = probes.withColumnRenamed(source_col, "source")
-    out = lookup_timeline(probes, small_or_shuffled(territory_timeline(territory, keys), keys), keys)
+    out = lookup_timeline(probes, territory_timeline(territory, keys), keys)
     if source_col and source_col != "source":
         out = out.withColumnRenamed("source", source_col)
     return out
@@ -111,7 +110,7 @@ def attribute_rep(lines: DataFrame, territory: DataFrame, source: str, key, on_d
         segments = territory.where(F.col("source") == source).drop("source")
     else:
         segments = territory_timeline(territory_for(territory, source))
-    timeline = small_or_shuffled(segments, ["_key"])
+    timeline = segments
     return (lookup_timeline(lines, timeline).withColumn(out, F.col("_rep"))
             .drop("_key", "_date", "_rep", "_trow"))
 

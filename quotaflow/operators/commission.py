@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import period_text
-from quotaflow.operators.joins import small_or_shuffled
 
 GROUP = ["sales_rep", "line_key", "comm_year"]
 SUM_T = "decimal(25,2)"
@@ -196,8 +195,7 @@ def price_lines(lines: DataFrame, rates: DataFrame, rev_col: str = "rev_actual")
     ``tier1 = round(rev * r1, 2)`` and ``diff = round(rev * r2 - rev * r1, 2)``, each rounded
     once, half away from zero, on exact decimals. Missing rates or values give null.
     """
-    r = small_or_shuffled(first_rates(rates).select("sales_rep", F.col("tier1_rate").alias("_r1"),
-                                                    F.col("tier2_rate").alias("_r2")), ["sales_rep"])
+    r = first_rates(rates).select("sales_rep", F.col("tier1_rate").alias("_r1"), F.col("tier2_rate").alias("_r2"))
     rev = F.col(rev_col)
     priced = lines.join(r, "sales_rep", "left")
     return (priced

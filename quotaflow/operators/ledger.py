@@ -83,8 +83,8 @@ def pair_payments(rows: DataFrame, chunk_rows: int | None = None) -> DataFrame:
 
     paid = parse_money("paid", junk=0)
     return r.select(
-        "file_id", "row_no", F.col("_client").alias("client"), F.col("date").alias("pay_date"),
-        pick("date").alias("invoice_date"), pick("memo").alias("memo"), pick("num").alias("num"),
+        "file_id", "row_no", F.when(F.col("_absorbs"), F.col("_client")).otherwise(F.col("client")).alias("client"), F.col("date").alias("pay_date"),
+        F.when(F.col("_absorbs"), F.col("_next.date")).alias("invoice_date"), pick("memo").alias("memo"), pick("num").alias("num"),
         parse_money(pick("invoiced"), junk=0).alias("invoiced"), paid.alias("paid"),
         F.round(paid * F.lit(COMMISSION_RATE).cast("decimal(4,2)"), 2).cast("decimal(15,2)")
         .alias("commission"))

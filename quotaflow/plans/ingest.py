@@ -1,10 +1,11 @@
 """The upload job: statements in, fact table out.
 
-Applying uploads one after another, each replacing the revenue months it contains for its
-source, leaves every (source, revenue month) holding the lines of the last upload (by upload
-time) that contained it, or the stored rows if no upload did. That end state is computed
-declaratively — a window over the uploads touching each period — instead of a loop, so the
-whole job is one plan over all uploads at once and re-running it changes nothing.
+Applying uploads one after another, each replacing the periods it contains for its source, leaves every
+(source, period) holding the lines of the last upload (by upload time) that contained it, or the stored
+rows if no upload did. A line's period is its revenue month or, where it has none, its commission month.
+QuickBooks uploads with several product lines replace only those lines. That end state is computed
+declaratively, from the uploads that touch each period, instead of in a loop, so the whole job is one plan
+over all uploads at once and re-running it changes nothing.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from quotaflow.operators import reports as R
 from quotaflow.plans.harmonise import SOURCE_SCOPED_TIER_DATING, harmonise_lines
 from quotaflow.schemas import FACT
 from quotaflow.session import cut_lineage
+from quotaflow.sources.sinks import save_period
 
 FACT_COLS = [f.name for f in FACT.fields]
-PERIOD = ["data_source", "rev_year", "rev_month"]
+PERIOD = ["data_source", "_period"]
+# Sources whose uploads replace single product lines when they hold several.
+SAVED_BY_LINE = ("QuickBooks",)
 
 
 def gated_lines(grid, uploads, territory, rates, service_lines) -> DataFrame:
@@ -30,19 +34,24 @@ def gated_lines(grid, uploads, territory, rates, service_lines) -> DataFrame:
     return lines.join(blocked, "file_id", "left_anti")
 
 
-def latest_per_period(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Lines of the upload that applies last to each (source, revenue month)."""
-    times = uploads.groupBy("upload_id").agg(F.max("uploaded_at").alias("_t"))
-    touched = (lines.select(*PERIOD, "upload_id").distinct().join(times, "upload_id")
-               .groupBy(*PERIOD).agg(F.max(F.struct("_t", "upload_id"))["upload_id"].alias("_winner")))
-    return (lines.join(touched, PERIOD)
-            .where(F.col("upload_id") == F.col("_winner")).drop("_winner"))
-
-
-def apply_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored facts with every (source, revenue month) present in the batch replaced by it."""
-    periods = batch.select(*PERIOD).distinct()
-    kept = stored.join(periods, [stored[c].eqNullSafe(periods[c]) for c in PERIOD], "left_anti")
+def apply_uploads(stored: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Stored facts after all uploads: lines that no later upload replaced, and stored rows that none did."""
+    times = uploads.groupBy("upload_id").agg(F.struct(F.max("uploaded_at").alias("at"), "upload_id").alias("_when"))
+    line = F.coalesce("product_line", F.lit("")).alias("_line")
+    timed = lines.withColumn("_period", save_period()).withColumn("_line", line).join(times, "upload_id")
+    held = timed.select(*PERIOD, "upload_id", "_when", "_line").distinct()
+    by_line = F.col("data_source").isin(*SAVED_BY_LINE) & (F.col("_lines") > 1)
+    counts = held.groupBy("data_source", "upload_id").agg(F.count_distinct("_line").alias("_lines"))
+    touched = held.drop("_line").distinct().join(counts, ["data_source", "upload_id"])
+    whole = touched.where(~by_line).groupBy(*PERIOD).agg(F.max("_when").alias("_whole"))
+    # An upload that replaces by line does so in all of its periods, for all of its lines.
+    own = held.select("data_source", "upload_id", "_line").distinct()
+    single = (touched.where(by_line).join(own, ["data_source", "upload_id"])
+              .groupBy(*PERIOD, "_line").agg(F.max("_when").alias("_single")))
+    last = F.greatest("_whole", "_single")
+    batch = timed.join(whole, PERIOD, "left").join(single, [*PERIOD, "_line"], "left").where(F.col("_when") == last)
+    kept = (stored.withColumn("_period", save_period()).withColumn("_line", line)
+            .join(whole, PERIOD, "left").join(single, [*PERIOD, "_line"], "left").where(last.isNull()))
     return kept.select(*FACT_COLS).unionByName(batch.select(*FACT_COLS))
 
 
@@ -67,8 +76,7 @@ def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines
                       stored: DataFrame, source_scoped: bool = False) -> DataFrame:
     """The new fact table after applying every upload and re-dating tier 2."""
     lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines))
-    batch = latest_per_period(lines, uploads)
-    facts = cut_lineage(apply_batch(stored, batch))
+    facts = cut_lineage(apply_uploads(stored, lines, uploads))
     return redate_tiers(facts, thresholds, source_scoped)
 
 

@@ -192,8 +192,7 @@ def attribute_rep(spark: SparkSession, base: str) -> DataFrame:
     """Territory owner of every key on the 1st and 15th of each month, 2024-01 to 2026-06."""
     from quotaflow.operators.attribution import resolve_reps, territory_for
     terr = _t(spark, base).rep_territory
-    keys = (territory_for(terr).select(F.col("source").alias("_src"), "_key")
-            .where(F.col("_key").isNotNull()).distinct())
+    keys = territory_for(terr).select(F.col("source").alias("_src"), "_key").distinct()
     dates = F.array(*[F.lit(f"{y:04d}-{m:02d}-{d:02d}").cast("date")
                       for y in (2024, 2025, 2026) for m in range(1, 13) for d in (1, 15)
                       if (y, m) <= (2026, 6)])

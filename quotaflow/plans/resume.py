@@ -1,7 +1,7 @@
 """Restartable upload job.
 
 A journal table records each upload once its lines are in the fact store. A run applies only
-uploads missing from the journal, writes their periods (dynamic partition overwrite, so
+uploads missing from the journal, writes the periods they touch (dynamic partition overwrite, so
 replaying a period gives the same result), and only then records them. A run that stops
 between the write and the record repeats that write on restart, which changes nothing; a run
 that stops before the write leaves the journal without those uploads, so the restart applies
@@ -11,9 +11,10 @@ them. Tier-2 dates are derived from the stored lines when the table is read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotaflow.operators import commission as C
-from quotaflow.plans.ingest import FACT_COLS, gated_lines, latest_per_period
+from quotaflow.plans.ingest import FACT_COLS, apply_uploads, gated_lines
 from quotaflow.session import cut_lineage
 from quotaflow.sources import sinks as S
 
@@ -25,18 +26,25 @@ def pending_uploads(spark: SparkSession, journal: str, uploads: DataFrame) -> Da
 
 def apply_pending(spark: SparkSession, store: str, journal: str, tables, only: DataFrame | None = None) -> int:
     """Apply every upload not yet journalled (optionally limited to ``only``); returns how many."""
-    uploads = pending_uploads(spark, journal, tables.statement_uploads)
+    pending = pending_uploads(spark, journal, tables.statement_uploads)
     if only is not None:
-        uploads = uploads.join(only, "upload_id", "left_semi")
-    uploads = cut_lineage(uploads)
-    if uploads.limit(1).count() == 0:
+        pending = pending.join(only, "upload_id", "left_semi")
+    pending = cut_lineage(pending)
+    if pending.isEmpty():
         return 0
-    lines = gated_lines(tables.statement_grid, uploads, tables.rep_territory, tables.rep_rates,
-                        tables.service_lines)
-    batch = cut_lineage(latest_per_period(lines, uploads).select(*FACT_COLS))
-    S.overwrite_partitions(spark, store, batch)
-    S.record_applied(uploads, journal)
-    return uploads.select("upload_id").distinct().count()
+    # Uploads applied earlier take part again: one that arrives late must not replace a newer one.
+    known = pending.select("upload_id").union(S.applied_uploads(spark, journal)).distinct()
+    uploads = (tables.statement_uploads.join(known, "upload_id", "left_semi")
+               .join(pending.select("source").distinct(), "source", "left_semi"))
+    lines = cut_lineage(gated_lines(tables.statement_grid, uploads, tables.rep_territory, tables.rep_rates,
+                                    tables.service_lines))
+    facts = apply_uploads(S.read_fact_store(spark, store), lines, uploads)
+    new = lines.join(pending.select("upload_id").distinct(), "upload_id", "left_semi")
+    touched = new.select(*(F.col(c).alias(f"_{c}") for c in S.FACT_PARTITIONS)).distinct()
+    same = [facts[c].eqNullSafe(touched[f"_{c}"]) for c in S.FACT_PARTITIONS]
+    S.overwrite_partitions(spark, store, facts.join(touched, same, "left_semi"))
+    S.record_applied(pending, journal)
+    return pending.select("upload_id").distinct().count()
 
 
 def current_facts(spark: SparkSession, store: str, thresholds: DataFrame) -> DataFrame:

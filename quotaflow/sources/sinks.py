@@ -19,12 +19,22 @@ from pyspark.sql import functions as F
 
 from quotaflow.operators.commission import price_lines
 from quotaflow.schemas import FACT
-from quotaflow.session import checkpoint_dir
+from quotaflow.session import checkpoint_dir, path_exists
 
 FACT_PARTITIONS = ["data_source", "rev_year", "rev_month"]
 FACT_COLS = [f.name for f in FACT.fields]
 
 
+def save_period():
+    """The period that a line is saved under: its revenue month or, if it has none, the commission month.
+
+    Never null, and undated lines never share a period with dated ones.
+    """
+    undated = F.col("rev_year").isNull() | F.col("rev_month").isNull()
+    parts = [F.when(undated, F.col(f"comm_{x}")).otherwise(F.col(f"rev_{x}")) for x in ("year", "month")]
+    return F.concat_ws("-", F.when(undated, "undated").otherwise("dated"), *(F.coalesce(p.cast("string"), F.lit("none")) for p in parts))
+
+
 def _staging(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), f"staging-{uuid.uuid4().hex}")
 
@@ -38,7 +48,7 @@ def _drop_staging(path: str) -> None:
 
 def write_fact_store(df: DataFrame, path: str) -> None:
     """Write a whole fact table to a partitioned store (replacing it)."""
-    (df.select(*FACT_COLS).repartition(*FACT_PARTITIONS).write.mode("overwrite")
+    (df.select(*FACT_COLS).hint("rebalance", *FACT_PARTITIONS).write.mode("overwrite")
      .partitionBy(*FACT_PARTITIONS).parquet(path))
 
 
@@ -52,37 +62,47 @@ def overwrite_partitions(spark: SparkSession, path: str, new_content: DataFrame,
     """Replace exactly the partitions present in ``new_content``; others stay as they are."""
     stage = _staging(spark)
     cols = new_content.columns
-    new_content.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(stage)
+    # Rebalanced, a large partition is written by several tasks. The staged files already have the right
+    # layout, so the second write needs no shuffle.
+    new_content.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(stage)
     staged = spark.read.schema(new_content.schema).parquet(stage).select(*cols)
-    (staged.repartition(*partitions).write.mode("overwrite")
+    (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
     _drop_staging(stage)
 
 
+def stored_beside(spark: SparkSession, path: str, batch: DataFrame, data_source: str) -> DataFrame:
+    """The source's stored rows in the partitions that saving the batch rewrites."""
+    touched = batch.select(F.col("rev_year").alias("_y"), F.col("rev_month").alias("_m")).distinct()
+    stored = read_fact_store(spark, path).where(F.col("data_source") == data_source)
+    same = stored["rev_year"].eqNullSafe(touched["_y"]) & stored["rev_month"].eqNullSafe(touched["_m"])
+    return stored.join(touched, same, "left_semi").withColumn("_period", save_period())
+
+
 def replace_source_periods(spark: SparkSession, path: str, batch: DataFrame, data_source: str) -> None:
-    """Save a batch of one source: delete every revenue month it contains, then append it."""
-    # The partitions touched are exactly the batch's (source, revenue month) pairs, and all of
-    # their stored rows go, so the batch alone is their new content.
-    new = batch.select(*FACT_COLS).withColumn("data_source", F.lit(data_source))
-    overwrite_partitions(spark, path, new.select(*FACT_COLS))
+    """Save a batch of one source: delete every period it contains, then append it.
+
+    Undated lines replace only undated lines of their commission month.
+    """
+    new = batch.select(*FACT_COLS).withColumn("data_source", F.lit(data_source)).select(*FACT_COLS)
+    undated = new.where("rev_year is null or rev_month is null")
+    kept = stored_beside(spark, path, undated, data_source).join(undated.select(save_period().alias("_period")).distinct(), "_period", "left_anti")
+    overwrite_partitions(spark, path, new.unionByName(kept.select(*FACT_COLS)))
 
 
 def replace_periods_by_line(spark: SparkSession, path: str, batch: DataFrame,
                             data_source: str) -> None:
     """QuickBooks-style save: with several product lines in the batch delete only its periods
     times its lines; with one line delete the whole periods. Then append the batch."""
-    stored = read_fact_store(spark, path)
-    periods = batch.select("rev_year", "rev_month").distinct()
-    lines = batch.select("product_line").distinct()
-    n_lines = lines.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    touched = (stored.where(F.col("data_source") == data_source)
-               .join(periods, ["rev_year", "rev_month"], "left_semi").withColumn("_one", F.lit(1)))
-    flagged = (touched.join(F.broadcast(n_lines), "_one")
-               .join(lines.withColumn("_in_batch", F.lit(True)), "product_line", "left"))
-    deleted = (F.col("_n") <= 1) | F.coalesce(F.col("_in_batch"), F.lit(False))
-    kept = flagged.where(~deleted).select(*FACT_COLS)
-    new = kept.unionByName(batch.select(*FACT_COLS).withColumn("data_source", F.lit(data_source)))
-    overwrite_partitions(spark, path, new.select(*FACT_COLS))
+    new = batch.select(*FACT_COLS).withColumn("data_source", F.lit(data_source)).select(*FACT_COLS)
+    periods = new.select(save_period().alias("_period")).distinct().withColumn("_touched", F.lit(True))
+    lines = new.select(F.coalesce("product_line", F.lit("")).alias("_line")).distinct()
+    many = lines.agg((F.count("*") > 1).alias("_many")).scalar()
+    beside = (stored_beside(spark, path, new, data_source).withColumn("_line", F.coalesce("product_line", F.lit("")))
+              .join(periods, "_period", "left").join(lines.withColumn("_in_batch", F.lit(True)), "_line", "left"))
+    deleted = F.col("_touched").isNotNull() & (~F.col("_many") | F.col("_in_batch").isNotNull())
+    kept = beside.withColumn("_many", many).where(~deleted).select(*FACT_COLS)
+    overwrite_partitions(spark, path, new.unionByName(kept))
 
 
 def refreshed_slice(facts: DataFrame, rates: DataFrame, data_source: str) -> DataFrame:
@@ -117,23 +137,26 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 
 def replace_year(spark: SparkSession, path: str, new_rows: DataFrame, year: int) -> None:
-    """Replace one year of a table partitioned by year (the year's partition is rewritten)."""
-    rows = new_rows.where(F.col("year") == year)
-    overwrite_partitions(spark, path, rows, partitions=["year"])
+    """Replace one year of a small table partitioned by year; without new rows the year is cleared."""
+    stored = spark.read.schema(new_rows.schema).parquet(path)
+    others = stored.where(~F.col("year").eqNullSafe(F.lit(year))).select(*new_rows.columns)
+    stage = _staging(spark)
+    others.unionByName(new_rows.where(F.col("year") == year)).write.parquet(stage)
+    write_by_year(spark.read.schema(new_rows.schema).parquet(stage), path)
+    _drop_staging(stage)
 
 
 def write_by_year(df: DataFrame, path: str) -> None:
-    df.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 # --- upload journal: which uploads have been applied ------------------------------------------
 
 def applied_uploads(spark: SparkSession, journal: str) -> DataFrame:
     """upload_id of every upload recorded as applied (empty when no journal exists yet)."""
-    try:
-        return spark.read.parquet(journal).select("upload_id").distinct()
-    except Exception:  # a missing journal folder means nothing was applied
+    if not path_exists(spark, journal):
         return spark.createDataFrame([], "upload_id bigint")
+    return spark.read.parquet(journal).select("upload_id").distinct()
 
 
 def record_applied(uploads: DataFrame, journal: str) -> None:

@@ -295,7 +295,7 @@ def pair_payments():
                             (paid * Decimal("0.07")).quantize(Decimal("0.01"), ROUND_HALF_UP)))
             elif i < n - 1:
                 paid = money(c[6], Decimal(0))
-                out.append((u.file_id, r, last, c[1], c[1], c[3], c[4], money(c[5], Decimal(0)), paid,
+                out.append((u.file_id, r, c[0], c[1], None, c[3], c[4], money(c[5], Decimal(0)), paid,
                             (paid * Decimal("0.07")).quantize(Decimal("0.01"), ROUND_HALF_UP)))
     return out
 
@@ -519,7 +519,7 @@ def duplicate_uploads():
 
 def attribute_rep():
     out = []
-    keys = {(r.source, r.field_value.strip(" ")) for r in T.itertuples() if r.field_value is not None}
+    keys = {(r.source, r.field_value and r.field_value.strip(" ")) for r in T.itertuples()}
     dates = [dt.date(y, m, d) for y in (2024, 2025, 2026) for m in range(1, 13) for d in (1, 15) if (y, m) <= (2026, 6)]
     for s, k in keys:
         for d in dates:

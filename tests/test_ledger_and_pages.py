@@ -24,7 +24,7 @@ def sequential(rows):
             absorbed.add(i + 1)
             out.append((r["row_no"], last_client, r["date"], nxt["date"], nxt["num"], r["paid"]))
         elif not r["client"] and i < n - 1:
-            out.append((r["row_no"], last_client, r["date"], r["date"], r["num"], r["paid"]))
+            out.append((r["row_no"], r["client"], r["date"], None, r["num"], r["paid"]))
     return out
 
 
