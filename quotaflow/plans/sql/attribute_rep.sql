@@ -1,5 +1,5 @@
 WITH keys AS (
-  SELECT DISTINCT source, trim(field_value, ' ') AS k FROM rep_territory WHERE field_value IS NOT NULL
+  SELECT DISTINCT source, trim(field_value, ' ') AS k FROM rep_territory
 ), days AS (
   SELECT CAST(d AS DATE) AS probe_date
   FROM (SELECT make_date(y, m, dd) AS d FROM range(2024, 2027) a(y), range(1, 13) b(m), (VALUES (1), (15)) c(dd))
