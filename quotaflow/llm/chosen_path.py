@@ -101,25 +101,24 @@ def split_buckets(texts: DataFrame) -> DataFrame:
     What is still large at the last level is a crowd of sets that share almost everything. It is cut into
     parts at random, and differently in each run, which keeps a crowd linked.
     """
-    rows = texts.select("text_id", "sketch", F.posexplode(F.arrays_zip(*(f"picks_{k}" for k in range(LEVELS)))).alias("run", "picks"))
-    rows = rows.select("text_id", "sketch", "run", "picks", F.explode("picks.picks_0").alias("pick"))
-    rows = rows.select("text_id", "sketch", "run", "picks", F.xxhash64("run", "pick").alias("bucket"))
-    done = []
+    # Rows carry only numbers; picks and sketches are fetched for the few that still matter.
+    rows = texts.select("text_id", F.posexplode("picks_0").alias("run", "pick")).withColumn("pick", F.explode("pick"))
+    rows = rows.select("text_id", "run", F.xxhash64("run", "pick").alias("bucket"))
+    out = None
     for level in range(1, LEVELS + 1):
         # Stored before the join, so that Spark can split the texts of a large bucket.
         sizes = store(rows.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
         sized = store(rows.join(sizes, "bucket"), "buckets")
-        done.append(sized.where(F.col("count") <= BUCKET).select("bucket", "text_id", "sketch"))
+        small = sized.where(F.col("count") <= BUCKET).select("bucket", "text_id")
+        out = small if out is None else out.union(small)
         large = sized.where(F.col("count") > BUCKET)
         if level < LEVELS:
-            rows = (large.withColumn("pick", F.explode(f"picks.picks_{level}"))
-                    .select("text_id", "sketch", "run", "picks", F.xxhash64("bucket", "pick").alias("bucket")))
+            picks = texts.select("text_id", F.col(f"picks_{level}").alias("picks"))
+            rows = (large.join(picks, "text_id").withColumn("pick", F.explode(F.get("picks", "run")))
+                    .select("text_id", "run", F.xxhash64("bucket", "pick").alias("bucket")))
     part = F.pmod(F.xxhash64("text_id", "bucket"), F.ceil(F.col("count") / BUCKET))
-    done.append(large.select(F.xxhash64("bucket", part).alias("bucket"), "text_id", "sketch"))
-    out = done[0]
-    for more in done[1:]:
-        out = out.union(more)
-    return out
+    out = out.union(large.select(F.xxhash64("bucket", part).alias("bucket"), "text_id"))
+    return out.join(texts.select("text_id", "sketch"), "text_id")
 
 
 def likely_links(similarity: float):
@@ -220,7 +219,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     described = store(describe(rows, similarity, runs_for(recall, similarity)), "sets")
     prints = ["print_1", "print_2"]
     same = described.where("size > 0").groupBy(*prints).agg(F.min("doc_id").alias("text_id"), F.count("*").alias("rows"))
-    texts = described.join(same, prints).where("doc_id = text_id").dropDuplicates(["text_id"])
+    first = same.select("text_id").withColumnRenamed("text_id", "doc_id")
+    texts = store(described.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "text_id"), "texts")
     shards = F.lit(max(1, described.count() // 2000))
     dealt = split_buckets(texts).withColumn("shard", F.pmod("bucket", shards))
     families = connected(dealt.groupBy("shard").applyInArrow(likely_links(similarity), LINKS))
