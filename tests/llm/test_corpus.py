@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,6 +18,8 @@ from quotaflow.llm.language_model import score_documents
 from quotaflow.llm.packing import pack_documents, plan_layouts
 from quotaflow.llm.quality_thresholds import Risk, improbable, judge_quality
 from quotaflow.llm.token_counts import Unigram, count_tokens
+from quotaflow.llm.text_arrays import slices
+from quotaflow.llm.tokens import encode
 from quotaflow.llm.url_filter import judge_urls
 from tests.llm import plain
 from tests.llm.rows import odd_texts, table
@@ -34,6 +37,17 @@ def test_layouts_use_every_piece_once():
     assert sum(t for t, _ in layouts) * 2048 < 1.015 * (histogram * np.arange(2049)).sum() + 2048
 
 
+def test_cut_texts_have_the_same_ids():
+    signs = [*"ab'sST  \n\t.,12é\xa0\u3000\u0301日\x85\x1c-", "'ll", "'re", " '"]
+    picks = np.random.default_rng(5)
+    texts = ["".join(picks.choice(signs, picks.integers(0, 40))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(queries.byte_tokenizer())
+    for lo, hi, data, offsets in slices(pa.array(texts)):
+        ids, first = encode(queries.byte_tokenizer(), data, offsets)
+        for i, text in enumerate(texts[lo:hi]):
+            assert ids[first[i]:first[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     rows = [*odd_texts(), (900, "end <|endoftext|> here"), (901, "a\u00a0 b  c\u3000 d \n e")]
     out = [r.asDict() for r in pack_documents(table(spark, rows), queries.byte_tokenizer(), window=256, keep_ids=True).collect()]
