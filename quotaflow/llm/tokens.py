@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoding every distinct word once per worker.
 
 Byte-level BPE tokenizers split a text before they merge bytes. A blank after a letter, digit or mark
-always begins a new part, and so does any other ASCII character but an apostrophe after an ASCII
-letter. Cutting there leaves the ids as they are, and most parts have been seen before.
+always begins a new part, and so does a stop, comma or line end after an ASCII letter. Cutting there
+leaves the ids as they are, and most parts have been seen before. Signs that special tokens are
+written with, like the bar, are not cut at.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ KNOWN_PARTS = 1_000_000
 # First bytes of characters that may be white space outside ASCII: a blank after one isn't cut at.
 WIDE_SPACE_2, WIDE_SPACE_3 = (0xC2,), (0xE1, 0xE2, 0xE3)
 LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
-ENDS_WORD = np.array([b < 0x80 and b != 0x27 for b in range(256)]) & ~LETTER
+ENDS_WORD = ~ta.byte_set(b".,;:!?\"()\t\n\r")
 
 
 class Memory:

@@ -38,7 +38,7 @@ def test_layouts_use_every_piece_once():
 
 
 def test_cut_texts_have_the_same_ids():
-    signs = [*"ab'sST  \n\t.,12é\xa0\u3000\u0301日\x85\x1c-", "'ll", "'re", " '"]
+    signs = [*"ab'sST  \n\t.,12é\xa0\u3000\u0301日\x85\x1c-", "'ll", "'re", " '", "<|endoftext|>"]
     picks = np.random.default_rng(5)
     texts = ["".join(picks.choice(signs, picks.integers(0, 40))) for _ in range(3000)]
     tokenizer = Tokenizer.from_file(queries.byte_tokenizer())
