@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.cells import strip_ws, trim_spaces
-from quotaflow.operators.rows import blank_cell
-from quotaflow.sources.grid import file_rows, layout_files, with_header
+from quotaflow.operators.rows import blank_cell, union_sources
+from quotaflow.sources.grid import layout_files
 from quotaflow.sources.layouts import CHECKED_LAYOUTS, LAYOUTS
 
 
@@ -34,26 +34,30 @@ def missing_columns(grid: DataFrame, uploads: DataFrame) -> DataFrame:
             .withColumn("rule", F.lit("missing_column")).withColumn("severity", F.lit("error")))
 
 
-# Cells that must be filled per layout; by default all required header columns.
-NOVO_BLANK_CHECK = ("Customer Number", "Bill To Name", "Invoice Number", "Invoice Date", "Item Code",
-                    "Qty Shipped", "Unit Price", "Extension", "Commission Amount")
+# Values that must be filled, for layouts where some may be blank; elsewhere every value must be.
+MUST_BE_FILLED = {
+    "novo": ("customer_number", "extension", "commission_rate", "commission_amount", "comm_year", "comm_month"),
+    "chemence": ("source_id", "sales_rep", "account_number", "part", "sales_total", "commission", "comm_year", "comm_month"),
+}
+# Fields that come from the upload, or fall back to it.
+UPLOAD_FIELDS = {"file_id", "row_no", "upload_id", "source", "comm_year", "comm_month", "rev_year", "rev_month",
+                 "uploaded_at", "header_row", "statement_date"}
 
 
-def blank_cells(grid: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per data row, the required cells that are null or empty (rows blank everywhere skipped)."""
-    rows = with_header(file_rows(grid, layout_files(uploads, CHECKED_LAYOUTS)))
-    rows = rows.where(F.exists("cells", lambda x: x.isNotNull() & (F.btrim(x, F.lit(" ")) != "")))
-    pairs = []
-    for n in CHECKED_LAYOUTS:
-        cols = NOVO_BLANK_CHECK if n == "novo" else LAYOUTS[n].required
-        pairs += [F.lit(n), F.array(*[F.lit(c) for c in cols])]
-    need = F.try_element_at(F.create_map(*pairs), F.col("source"))
-    x = rows.select("file_id", "row_no", "source", "cells", "header", F.explode(need).alias("column"))
-    pos = F.coalesce(F.array_position("header", F.col("column")), F.lit(0)).cast("int")
-    value = F.when(pos > 0, F.try_element_at("cells", pos))
-    return (x.where((pos > 0) & blank_cell(value))
-            .select("file_id", "row_no", "source", "column", F.lit("blank").alias("rule"),
-                    F.lit("error").alias("severity")))
+def blank_cells(lines: dict) -> DataFrame:
+    """Per loaded line, the values that are null or empty though they must be filled.
+
+    ``lines`` holds each layout's loaded lines by layout name. Cells that a statement leaves out
+    because they repeat the row above are filled by then and don't count.
+    """
+    parts = []
+    for source, loaded in lines.items():
+        names = MUST_BE_FILLED.get(source) or [c for c in loaded.columns if c not in UPLOAD_FIELDS]
+        blank = F.array(*[F.when(blank_cell(F.col(c).cast("string")), F.lit(c)) for c in names])
+        parts.append(loaded.select("file_id", F.col("row_no").cast("bigint").alias("row_no"), F.lit(source).alias("source"),
+                                   F.explode(F.array_compact(blank)).alias("column"), F.lit("blank").alias("rule"),
+                                   F.lit("error").alias("severity")))
+    return union_sources(*parts)
 
 
 def nonpositive_amounts(qb_lines: DataFrame) -> DataFrame:

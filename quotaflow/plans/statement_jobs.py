@@ -377,10 +377,11 @@ def missing_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def blank_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Required cells left blank, per statement line."""
+    """Required values left blank, per statement line."""
     from quotaflow.operators.quality import blank_cells as check
+    from quotaflow.plans.harmonise import loaded_lines
     t = _t(spark, base)
-    return check(t.statement_grid, t.statement_uploads)
+    return check(loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines))
 
 
 def nonpositive_amounts(spark: SparkSession, base: str) -> DataFrame:

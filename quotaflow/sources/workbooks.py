@@ -4,6 +4,9 @@ Each file is parsed inside an executor task (``binaryFile`` + ``mapInPandas``):
 sheet's rows become ``(file_id, row_no, cells)`` with ``row_no = sheet row - 1``. Files are
 independent, so a folder of any size is read in parallel; a file that cannot be parsed yields
 one row carrying its error instead of failing the job.
+
+Workbooks hold dates as day numbers that a number format shows as a date. Such cells become the
+text that the format shows, with a four-digit year, as the suppliers' text exports have them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import os
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +26,11 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 READ_SCHEMA = "file_id string, row_no bigint, cells array<string>, error string"
+ROWS_PER_FRAME = 10_000
+# Built-in number formats that show a date.
+DATE_FORMATS = {14: "m/d/yyyy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yyyy h:mm"}
+NOT_SHOWN = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.|_.')
+MONTH_FIRST = re.compile(r"(m{1,2})([/-])(d{1,2})\2y+", re.IGNORECASE)
 ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -57,6 +66,37 @@ def first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
+def date_styles(z: zipfile.ZipFile) -> dict:
+    """The date format of every cell style that has one."""
+    if "xl/styles.xml" not in z.namelist():
+        return {}
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    codes = DATE_FORMATS | {int(f.get("numFmtId")): f.get("formatCode") for f in root.findall("m:numFmts/m:numFmt", NS)}
+    used = [codes.get(int(x.get("numFmtId", 0)), "") for x in root.findall("m:cellXfs/m:xf", NS)]
+    # An escaped separator (m\/d\/yyyy) is shown, so it stays.
+    shown = [NOT_SHOWN.sub("", re.sub(r"\\([/-])", r"\1", c)) for c in used]
+    return {i: c for i, c in enumerate(shown) if re.search("[yd]", c, re.IGNORECASE)}
+
+
+def first_day(z: zipfile.ZipFile) -> datetime:
+    """Day 0 of the workbook's day numbers."""
+    properties = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", NS)
+    since_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
+
+
+def date_text(number: str, code: str, day_0: datetime) -> str:
+    """A day number as month, day and year where its format has that order, else as YYYY-MM-DD."""
+    t = day_0 + timedelta(seconds=round(float(number) * 86400))
+    order = MONTH_FIRST.search(code)
+    if order:
+        month, sign, day = order.groups()
+        text = f"{t.month:0{len(month)}}{sign}{t.day:0{len(day)}}{sign}{t.year}"
+    else:
+        text = f"{t:%Y-%m-%d}"
+    return text if (t.hour, t.minute, t.second) == (0, 0, 0) else f"{text} {t:%H:%M:%S}"
+
+
 def parse_workbook(data: bytes) -> list:
     """[(sheet_row, [texts or None])] for every non-empty row of the first sheet."""
     z = zipfile.ZipFile(io.BytesIO(data))
@@ -64,6 +104,7 @@ def parse_workbook(data: bytes) -> list:
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", NS):
             shared.append(unescape(_text(si)))
+    dates, day_0 = date_styles(z), first_day(z)
     rows = []
     with z.open(first_sheet_path(z)) as fh:
         for _, el in ET.iterparse(fh):
@@ -81,6 +122,9 @@ def parse_workbook(data: bytes) -> list:
                 else:
                     v = c.find("m:v", NS)
                     val = unescape(v.text) if v is not None and v.text is not None else None
+                    style = int(c.get("s", 0))
+                    if val and t in (None, "n") and style in dates:
+                        val = date_text(val, dates[style], day_0)
                 if val is not None and val != "":
                     cells[column_index(c.get("r"))] = val
             if cells:
@@ -90,21 +134,19 @@ def parse_workbook(data: bytes) -> list:
 
 
 def _parse_files(batches):
+    columns = ["file_id", "row_no", "cells", "error"]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             file_id = os.path.splitext(os.path.basename(path))[0]
             try:
-                rows = parse_workbook(bytes(content))
+                by_row = dict(parse_workbook(bytes(content)))
             except Exception as exc:  # reported per file, the job goes on
-                out.append((file_id, None, None, f"{type(exc).__name__}: {exc}"))
+                yield pd.DataFrame([(file_id, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
                 continue
-            if rows:
-                by_row = dict(rows)
-                first, last = min(by_row), max(by_row)
-                for r in range(first, last + 1):
-                    out.append((file_id, r - 1, by_row.get(r, []), None))
-        yield pd.DataFrame(out, columns=["file_id", "row_no", "cells", "error"])
+            numbers = range(min(by_row), max(by_row) + 1) if by_row else range(0)
+            for lo in range(0, len(numbers), ROWS_PER_FRAME):
+                yield pd.DataFrame([(file_id, r - 1, by_row.get(r, []), None) for r in numbers[lo:lo + ROWS_PER_FRAME]],
+                                   columns=columns)
 
 
 def read_workbooks_raw(spark: SparkSession, folder: str) -> DataFrame:

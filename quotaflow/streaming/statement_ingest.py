@@ -1,10 +1,11 @@
-"""Land statement grids as they arrive: clean and attribute each file once.
-
-New grid files stream in as Parquet (a statement file's rows inside one Parquet file, so a
-micro-batch always holds whole statements); each micro-batch is loaded with the batch loaders against
-the (static) upload log and territory and appended to a landing table. Files already landed
-are skipped, and the checkpoint records committed offsets, so a restart neither loses nor
-repeats a file.
+"""Land statement grids as they arrive, cleaned and attributed.
+
+A statement's rows may arrive in several Parquet files and in different micro-batches, and some
+rules (cells filled from above, payments paired with the next row) need the whole statement. So
+each micro-batch loads its statements anew from all of their rows that have arrived, and
+``landed_lines`` returns every statement as its latest micro-batch left it. Rows delivered twice
+count once. The checkpoint records committed offsets, and a micro-batch replayed after a failure
+overwrites its own partition, so a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -27,30 +28,34 @@ def land_batch(batch: DataFrame, uploads: DataFrame, territory: DataFrame,
     return union_sources(*parts)
 
 
+def landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The landed lines of every statement, without those that a later micro-batch replaced."""
+    landed = spark.read.parquet(path)
+    latest = landed.groupBy("file_id").agg(F.max("landed_epoch").alias("landed_epoch"))
+    return landed.join(latest, ["file_id", "landed_epoch"], "left_semi")
+
+
 def start(spark: SparkSession, grid_dir: str, uploads: DataFrame, territory: DataFrame,
           service_lines: DataFrame, out_path: str, checkpoint: str, glob: str | None = None,
-          files_per_batch: int = 8):
+          files_per_batch: int = 1000):
     """Stream grid files from ``grid_dir`` into the landing table at ``out_path``.
 
-    The territory is resolved into validity segments once, when the stream starts, and every
-    micro-batch reuses that stored copy.
+    Arrived files must stay in ``grid_dir`` while their statements can still grow. The territory is
+    resolved into validity segments once, when the stream starts, and every micro-batch reuses that
+    stored copy.
     """
     territory = cut_lineage(prepare_territory(territory))
-    reader = spark.readStream.schema(STATEMENT_GRID).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(grid_dir)
+    options = {"pathGlobFilter": glob} if glob else {}
+    stream = (spark.readStream.schema(STATEMENT_GRID).options(maxFilesPerTrigger=files_per_batch, **options)
+              .parquet(grid_dir))
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        lines = land_batch(batch, uploads, territory, service_lines)
-        try:
-            done = (batch.sparkSession.read.parquet(out_path)
-                    .where(F.col("landed_epoch") < epoch_id).select("file_id").distinct())
-            lines = lines.join(done, "file_id", "left_anti")
-        except Exception:  # no landing table yet: nothing landed before
-            pass
+        arrived = batch.sparkSession.read.schema(STATEMENT_GRID).options(**options).parquet(grid_dir)
+        grid = (arrived.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+                .dropDuplicates(["file_id", "row_no"]))
         # One partition per epoch, overwritten if the epoch is replayed after a failure.
-        (lines.withColumn("landed_epoch", F.lit(epoch_id)).write.mode("overwrite")
+        (land_batch(cut_lineage(grid), uploads, territory, service_lines)
+         .withColumn("landed_epoch", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("landed_epoch").parquet(out_path))
 
     return (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
