@@ -54,23 +54,31 @@ def overwrite_preview(spark: SparkSession, base: str) -> DataFrame:
         "upload_id", "data_source", "rev_year", "rev_month", "stored_rows")
 
 
+# Each layout's name in the territory sheet and the column that names the customer.
+CUSTOMER_KEYS = {
+    "cygnus": ("Cygnus", "customer"), "logiquip": ("Logiquip", "key"),
+    "quickbooks": ("QuickBooks", "customer"), "inspektor": ("InspeKtor", "customer"),
+    "sunoptic": ("Sunoptics", "customer_id"), "ternio": ("Ternio", "client"),
+    "novo": ("NOVO DIRECT", "customer_number"), "chemence": ("Chemence", "account_number"),
+    "summit_sheet": ("Summit Medical", "client"), "summit_grid": ("Summit Medical", "client"),
+}
+
+
 def unattributed_customers(spark: SparkSession, base: str) -> DataFrame:
-    """Customers whose lines got no known rep, with their first territory row if any."""
+    """Customers whose lines got no known rep, with their first territory row if any.
+
+    Summit Medical lines name no rep, so all their customers are listed.
+    """
     t = Tables(spark, base)
-    g, u, terr = t.statement_grid, t.statement_uploads, t.rep_territory
-    keys = [
-        ("Cygnus", L.load_cygnus(g, u, terr), "customer"),
-        ("Logiquip", L.load_logiquip(g, u, terr), "key"),
-        ("Sunoptics", L.load_sunoptic(g, u, terr), "customer_id"),
-        ("NOVO DIRECT", L.load_novo(g, u, terr), "customer_number"),
-        ("Chemence", L.load_chemence(g, u, terr), "account_number"),
-        ("Ternio", L.load_ternio(g, u, terr), "client"),
-    ]
+    terr = t.rep_territory
     known = t.rep_rates.select(F.col("sales_rep").alias("_known")).distinct()
+    loaded = H.loaded_lines(t.statement_grid, t.statement_uploads, terr, t.service_lines)
     parts = None
-    for source, df, key in keys:
+    for layout, df in loaded.items():
+        source, key = CUSTOMER_KEYS[layout]
+        rep = F.col("sales_rep") if "sales_rep" in df.columns else F.lit(None).cast("string")
         p = df.select(F.lit(source).alias("source"), F.btrim(F.col(key), F.lit(" ")).alias("customer"),
-                      "sales_rep")
+                      rep.alias("sales_rep"))
         parts = p if parts is None else parts.unionByName(p)
     miss = (parts.join(known, parts["sales_rep"] == known["_known"], "left")
             .where(F.col("_known").isNull()).groupBy("source", "customer")
