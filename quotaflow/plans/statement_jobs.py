@@ -346,23 +346,26 @@ CONFORMED = {
                  ("sales_amount", "sales_total", "decimal(15,2)"),
                  ("commission_amount", "commission", "decimal(15,2)"),
                  ("sales_rep", "sales_rep", "string")],
-    "summit_sheet": [("customer", "client", "string"), ("rev_date", None, "date"),
+    "ternio": [("customer", "client", "string"), ("rev_date", "rev_date", "date"),
+               ("sales_amount", "paid", "decimal(15,2)"),
+               ("commission_amount", "commission", "decimal(15,2)"),
+               ("sales_rep", "sales_rep", "string")],
+    "summit_sheet": [("customer", "client", "string"), ("rev_date", "rev_date", "date"),
                      ("sales_amount", "net_sales", "decimal(15,2)"),
                      ("commission_amount", "commission", "decimal(15,2)"),
-                     ("sales_rep", "sales_rep", "string")],
+                     ("sales_rep", None, "string")],
+    "summit_grid": [("customer", "client", "string"), ("rev_date", "rev_date", "date"),
+                    ("sales_amount", "net_sales", "decimal(15,2)"),
+                    ("commission_amount", "commission", "decimal(15,2)"),
+                    ("sales_rep", None, "string")],
 }
 
 
 def conform_columns(spark: SparkSession, base: str) -> DataFrame:
     """Each layout's cleaned lines renamed, ordered and padded to one source-table schema."""
+    from quotaflow.plans.harmonise import loaded_lines
     t = _t(spark, base)
-    g, u, terr = t.statement_grid, t.statement_uploads, t.rep_territory
-    parts = {
-        "cygnus": L.load_cygnus(g, u, terr), "logiquip": L.load_logiquip(g, u, terr),
-        "quickbooks": L.load_quickbooks(g, u, t.service_lines), "inspektor": L.load_inspektor(g, u),
-        "sunoptic": L.load_sunoptic(g, u, terr), "novo": L.load_novo(g, u, terr),
-        "chemence": L.load_chemence(g, u, terr), "summit_sheet": L.load_summit_sheet(g, u),
-    }
+    parts = loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines)
     key = [("file_id", "file_id", "string"), ("row_no", "row_no", "bigint")]
     out = [ROWS.conform_columns(df, key + CONFORMED[s]).withColumn("source", F.lit(s))
            for s, df in parts.items()]

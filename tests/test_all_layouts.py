@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from quotaflow.plans import harmonise, pipeline_jobs
+from quotaflow.plans import harmonise, pipeline_jobs, statement_jobs
+from quotaflow.sources.layouts import LAYOUTS
 from quotaflow.sources.tables import Tables
 
 
@@ -22,3 +23,15 @@ def test_customers_without_a_known_rep(spark, odd_dir):
     got = {(r["source"], r["customer"]): r["lines"] for r in pipeline_jobs.unattributed_customers(spark, odd_dir).collect()}
     assert got == want
     assert {"QuickBooks", "InspeKtor", "Summit Medical"} <= {source for source, _ in got}
+
+
+def test_conformed_lines(spark, odd_dir):
+    want = Counter()
+    for layout, lines in loaded(spark, odd_dir).items():
+        sales, commission, _ = harmonise.FACT_MAPPING[layout]
+        dated = "rev_date" if "rev_date" in lines.columns else "rev_month_start"
+        for r in (r.asDict() for r in lines.collect()):
+            want[layout, r["file_id"], r["row_no"], r[dated], r[sales], r[commission], r.get("sales_rep")] += 1
+    columns = ["source", "file_id", "row_no", "rev_date", "sales_amount", "commission_amount", "sales_rep"]
+    assert Counter(tuple(r) for r in statement_jobs.conform_columns(spark, odd_dir).select(columns).collect()) == want
+    assert {key[0] for key in want} == set(LAYOUTS)
