@@ -15,7 +15,7 @@ HIDDEN = 16
 CLASS = 32
 LANES = 512
 WINDOW = 16
-END = 1
+END = 0
 
 Weights = dict[str, np.ndarray]
 

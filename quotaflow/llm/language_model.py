@@ -2,8 +2,11 @@
 
 Method: a gated recurrent network with a class-factored output, trained by truncated backpropagation. Every
 training document is learnt from: tasks train copies of the network on their own documents and the copies
-are averaged, in a few rounds. The network predicts the most frequent words; a rarer word's probability is
-that of "a rare word" times its share among the rare ones, from exact counts over the whole corpus.
+are averaged, in a few rounds. The network reads and predicts symbols. The most frequent words are one symbol
+each; every other word is spelled in pieces of a few bytes, so any word is predicted from all that precedes it
+and the network keeps its size when the vocabulary grows. A word's last piece differs from the same bytes
+elsewhere, so symbols can be read back in one way only. A word's probability is the mean of the network's and
+that by its exact count in the corpus, which keeps words right that a small corpus shows too seldom to learn.
 
 Counts are exchanged between blocks of documents and shards of the vocabulary, so no task holds the vocabulary.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,10 @@ from quotaflow.session import store
 BLOCK_BYTES = 16 << 20
 FREQUENT = 1022
 ROUNDS = 4
-RARE = 0
+# Pieces of two or more bytes; single bytes are always symbols.
+PIECES = 1024
+LONGEST = 4
+BYTES = 512
 
 
 def is_held_out(ids: np.ndarray, folds: int, fold: int) -> np.ndarray:
@@ -36,36 +43,85 @@ def is_held_out(ids: np.ndarray, folds: int, fold: int) -> np.ndarray:
     return np.array([zlib.crc32(str(i).encode()) % folds == fold for i in ids.tolist()], bool)
 
 
-def block_words(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's documents, their words' fingerprints, and each document's first word."""
+@dataclass
+class Words:
+    """A block's documents: their distinct words' fingerprints and bytes, each word's place among those, each document's first word."""
+
+    ids: np.ndarray
+    distinct: np.ndarray
+    text: np.ndarray
+    at: np.ndarray
+    which: np.ndarray
+    first: np.ndarray
+
+
+def block_words(row: dict) -> Words:
+    """The words of a block."""
     ids, data, offsets = unpack(row)
-    keys, first = [], [np.zeros(1, np.int64)]
-    for _, _, piece, at in ta.cut(data, offsets):
-        starts, ends, own = ta.spans(piece, at, ta.IN_WORD)
-        keys.append(ta.span_hashes(piece, starts, ends))
+    keys, starts, ends, first = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for lo, _, piece, at in ta.cut(data, offsets):
+        begin, end, own = ta.spans(piece, at, ta.IN_WORD)
+        keys.append(ta.span_hashes(piece, begin, end))
+        starts.append(begin + offsets[lo])
+        ends.append(end + offsets[lo])
         first.append(own[1:] + first[-1][-1])
-    return ids, np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(first)
+    distinct, one, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    begin, end = np.concatenate(starts)[one], np.concatenate(ends)[one]
+    text, at = joined(data, begin, end - begin)
+    return Words(ids, distinct, text, at, which, np.concatenate(first))
+
+
+def joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of values one after the other, and where each begins."""
+    at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return values[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])], at
+
+
+def piece_codes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A number for the piece at each byte: its length, bytes and whether it ends its word; 0 if it would leave the word."""
+    stop, ends = np.arange(len(text)) + length, np.repeat(at[1:], np.diff(at))
+    room, code = np.append(text, np.zeros(length, np.uint8)), np.full(len(text), length, np.int64)
+    for k in range(length):
+        code = code << 8 | room[k:k + len(text)]
+    return np.where(stop <= ends, code << 1 | (stop == ends), 0)
+
+
+def count_pieces(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of some words and how many symbols each would save."""
+    codes, saved = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for _, _, part, own in ta.cut(text, at):
+        for length in range(2, LONGEST + 1):
+            found, n = np.unique(piece_codes(part, own, length), return_counts=True)
+            codes.append(found[found > 0])
+            saved.append(n[found > 0] * (length - 1))
+    codes, which = np.unique(np.concatenate(codes), return_inverse=True)
+    return codes, np.bincount(which, np.concatenate(saved), len(codes)).astype(np.int64)
 
 
 def count_words(blocks: DataFrame, shards: int, folds: int, fold: int) -> DataFrame:
     """For each block and shard, how often the block's distinct words occur in all training documents.
 
     The first row of a shard also has its number of known words, their total and its most frequent words.
+    Each row has a part of its block's pieces.
     """
 
     def send(batches):
         for row in rows_of(batches):
-            ids, keys, first = block_words(row)
-            words, which = np.unique(keys, return_inverse=True)
-            training = np.repeat(~is_held_out(ids, folds, fold), np.diff(first))
-            counts = np.bincount(which[training], minlength=len(words))
+            own = block_words(row)
+            words = own.distinct
+            training = np.repeat(~is_held_out(own.ids, folds, fold), np.diff(own.first))
+            counts = np.bincount(own.which[training], minlength=len(words))
+            known = np.flatnonzero(counts)
+            pieces, saved = count_pieces(*joined(own.text, own.at[known], np.diff(own.at)[known]))
             edges = shard_edges(words, shards)
             own = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_pydict({
-                "block": [row["block"]] * len(own), "shard": own,
-                "words": [words[edges[s]:edges[s + 1]].tobytes() for s in own],
-                "counts": [counts[edges[s]:edges[s + 1]].tobytes() for s in own]},
-                pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
+            parts = np.linspace(0, len(pieces), len(own) + 1).astype(np.int32)
+            if len(own):
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([row["block"]] * len(own), pa.int64()), "shard": pa.array(own, pa.int64()),
+                    "words": pa.array([words[edges[s]:edges[s + 1]].tobytes() for s in own], pa.binary()),
+                    "counts": pa.array([counts[edges[s]:edges[s + 1]].tobytes() for s in own], pa.binary()),
+                    "pieces": pa.ListArray.from_arrays(parts, pa.StructArray.from_arrays([pa.array(pieces), pa.array(saved)], ["piece", "saved"]))})
 
     def add(table: pa.Table) -> pa.Table:
         words = [np.frombuffer(x.as_py(), np.uint64) for x in table["words"]]
@@ -76,24 +132,65 @@ def count_words(blocks: DataFrame, shards: int, folds: int, fold: int) -> DataFr
         top = np.argsort(-total, kind="stable")[:FREQUENT]
         rest = [None] * (len(words) - 1)
         frequent = [{"word": int(keys[i].astype(np.int64)), "n": int(total[i])} for i in top if total[i]]
-        return pa.table({"block": table["block"], "shard": table["shard"], "bits": pa.array(bits, pa.binary()),
+        return pa.table({"block": table["block"], "shard": table["shard"], "bits": pa.array(bits, pa.binary()), "pieces": table["pieces"],
                          "known": pa.array([int((total > 0).sum()), *rest], pa.int64()), "total": pa.array([int(total.sum()), *rest], pa.int64()),
                          "frequent": pa.array([frequent, *rest], pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())])))})
 
-    sent = blocks.mapInArrow(send, "block long, shard long, words binary, counts binary")
-    return sent.groupBy("shard").applyInArrow(add, "block long, shard long, bits binary, known long, total long, "
-                                              "frequent array<struct<word: long, n: long>>")
+    sent = blocks.mapInArrow(send, "block long, shard long, words binary, counts binary, pieces array<struct<piece: long, saved: long>>")
+    return sent.groupBy("shard").applyInArrow(add, "block long, shard long, bits binary, pieces array<struct<piece: long, saved: long>>, "
+                                              "known long, total long, frequent array<struct<word: long, n: long>>")
+
+
+@dataclass
+class Symbols:
+    """What the network predicts: the end of a document, the frequent words, bytes and pieces, in this order. Both tables are sorted."""
+
+    words: np.ndarray
+    word_numbers: np.ndarray
+    pieces: np.ndarray
+    piece_numbers: np.ndarray
+
+    def spell(self, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words in the longest known pieces from left to right, and each word's number of pieces."""
+        out, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, _, part, own in ta.cut(text, at):
+            number, step = 1 + len(self.words) + (piece_codes(part, own, 1) & (BYTES - 1)), np.ones(len(part), np.int64)
+            for length in range(2, LONGEST + 1) if len(self.pieces) else ():
+                codes = piece_codes(part, own, length)
+                near = np.minimum(np.searchsorted(self.pieces, codes), len(self.pieces) - 1)
+                hit = self.pieces[near] == codes
+                number[hit], step[hit] = self.piece_numbers[near[hit]], length
+            taken, here, ends = np.zeros(len(part), bool), own[:-1], own[1:]
+            while len(here):
+                taken[here] = True
+                here = here + step[here]
+                inside = here < ends
+                here, ends = here[inside], ends[inside]
+            out.append(number[taken])
+            sizes.append(ta.per_text(taken, own))
+        return np.concatenate(out), np.concatenate(sizes)
+
+    def sequence(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The documents as symbols, with an end after each, and the first symbol of each document and each word."""
+        near = np.minimum(np.searchsorted(self.words, block.distinct), max(len(self.words) - 1, 0))
+        frequent = self.words[near] == block.distinct if len(self.words) else np.zeros(len(near), bool)
+        rare = np.flatnonzero(~frequent)
+        spelled, sizes = self.spell(*joined(block.text, block.at[rare], np.diff(block.at)[rare]))
+        symbols = np.concatenate([[net.END], self.word_numbers[near[frequent]], spelled]).astype(np.int64)
+        start, size = np.zeros(len(near) + 1, np.int64), np.ones(len(near) + 1, np.int64)
+        start[:-1][frequent] = 1 + np.arange(frequent.sum())
+        start[rare], size[rare] = 1 + frequent.sum() + np.cumsum(sizes) - sizes, sizes
+        items, begins = with_ends(block.which, block.first, len(near))
+        out, at = joined(symbols, start[items], size[items])
+        return out, at[begins], at[:-1]
 
 
-def numbered(keys: np.ndarray, first: np.ndarray, frequent: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The documents as the network's word numbers, with an end after each."""
-    near = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-    words = np.where(frequent[near] == keys, numbers[near], RARE) if len(frequent) else np.full(len(keys), RARE)
+def with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words' values with ``end`` after each document, and where each document begins."""
     begins = first + np.arange(len(first))
-    out = np.full(int(begins[-1]), net.END, np.int64)
-    inside = np.ones(len(out), bool)
+    out, inside = np.full(int(begins[-1]), end, np.int64), np.ones(int(begins[-1]), bool)
     inside[begins[1:] - 1] = False
-    out[inside] = words
+    out[inside] = values
     return out, begins
 
 
@@ -103,7 +200,7 @@ def chosen(first: np.ndarray, values: np.ndarray, keep: np.ndarray) -> tuple[np.
     return values[np.repeat(keep, size)], np.concatenate([[0], np.cumsum(size[keep])])
 
 
-def train_network(blocks: DataFrame, weights: net.Weights, frequent: np.ndarray, numbers: np.ndarray, groups: int, folds: int, fold: int) -> net.Weights:
+def train_network(blocks: DataFrame, weights: net.Weights, symbols: Symbols, groups: int, folds: int, fold: int) -> net.Weights:
     """Rounds of training on separate blocks and averaging. Only averages of many tasks reach the driver."""
     for turn in range(ROUNDS):
         before = weights
@@ -111,9 +208,9 @@ def train_network(blocks: DataFrame, weights: net.Weights, frequent: np.ndarray,
         def learn(batches, start=before):
             own, seen = {k: v.copy() for k, v in start.items()}, 0
             for row in rows_of(batches):
-                ids, keys, first = block_words(row)
-                words, begins = numbered(keys, first, frequent, numbers)
-                words, begins = chosen(begins, words, ~is_held_out(ids, folds, fold))
+                block = block_words(row)
+                words, begins, _ = symbols.sequence(block)
+                words, begins = chosen(begins, words, ~is_held_out(block.ids, folds, fold))
                 seen += net.train(own, words, begins) if len(words) else 0
             if seen:
                 part = TaskContext.get().partitionId() % groups
@@ -150,29 +247,28 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known, total = sums[0] + (ends > 0), sums[1] + ends
     top = counted.select(F.explode("frequent").alias("x")).select("x.*").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     keys = np.array([r["word"] for r in top], np.int64).astype(np.uint64)
-    order = np.argsort(keys)
-    frequent, numbers = keys[order], order + 2
-    often = sum(r["n"] for r in top)
-    rare = total - ends - often + 0.5 * (known - (ends > 0) - len(top) + 1)
-    counts = np.array([total - ends - often, ends, *(r["n"] for r in top)])
-    weights = train_network(blocks, net.new_weights(counts), frequent, numbers, math.isqrt(shards) + 1, folds, fold)
+    parts = counted.select(F.explode("pieces").alias("x")).select("x.*").groupBy("piece").agg(F.sum("saved").alias("n")).orderBy(F.desc("n"), "piece").limit(PIECES).collect()
+    codes = np.array([r["piece"] for r in parts], np.int64)
+    order, by_code = np.argsort(keys), np.argsort(codes)
+    symbols = Symbols(keys[order], 1 + order, codes[by_code], 1 + len(keys) + BYTES + by_code)
+    rare, saved = total - ends - sum(r["n"] for r in top), np.array([r["n"] for r in parts], np.float64)
+    counts = np.concatenate([[ends], [r["n"] for r in top], np.full(BYTES, rare / BYTES), 2 * rare * saved / max(saved.sum(), 1)])
+    weights = train_network(blocks, net.new_weights(counts), symbols, math.isqrt(shards) + 1, folds, fold)
 
     def score(batches):
         for row in rows_of(batches):
-            ids, words, first = block_words(row)
-            distinct, which = np.unique(words, return_inverse=True)
+            block = block_words(row)
+            ids, distinct = block.ids, block.distinct
             sizes = np.diff(shard_edges(distinct, shards))
-            at, n = np.concatenate([[0], np.cumsum(sizes)]), np.zeros(len(distinct), np.int64)
+            edges, n = np.concatenate([[0], np.cumsum(sizes)]), np.zeros(len(distinct), np.int64)
             for x in row["counts"] or []:
-                n[at[x["shard"]]:at[x["shard"] + 1]] = np.frombuffer(x["bits"], np.int64)
-            plain, begins = numbered(words, first, frequent, numbers)
-            seen = np.full(len(plain), ends, np.int64)
-            inside = np.ones(len(plain), bool)
-            inside[begins[1:] - 1] = False
-            seen[inside] = n[which]
+                n[edges[x["shard"]]:edges[x["shard"] + 1]] = np.frombuffer(x["bits"], np.int64)
+            seen, begins = with_ends(n[block.which], block.first, ends)
             base = np.log10((seen + 0.5) / (total + 0.5 * (known + 1)))
-            model = net.score(weights, plain, begins) / math.log(10) + np.where(plain == RARE, np.log10((seen + 0.5) / rare), 0)
-            sums = [np.add.reduceat(x, begins[:-1]) if len(x) else x for x in (base, model)]
+            written, starts, heads = symbols.sequence(block)
+            spelled = np.add.reduceat(net.score(weights, written, starts), heads)
+            model = (np.logaddexp(spelled, base * math.log(10)) - math.log(2)) / math.log(10)
+            sums = [np.add.reduceat(x, begins[:-1]) for x in (base, model)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(is_held_out(ids, folds, fold)), pa.array(np.diff(begins)), pa.array(ta.per_text(seen > 0, begins)),
                  pa.array(np.full(len(ids), total)), *map(pa.array, sums)],

@@ -147,6 +147,17 @@ def test_language_model_beats_word_frequency(spark):
     assert sum(r["score"] - r["base_score"] for r in out.values() if r["held_out"]) > 0
 
 
+def test_rare_words_are_scored_in_context(spark):
+    draw = np.random.default_rng(4)
+    tongues = [["".join(draw.choice(list(letters), 6)) for _ in range(1500)] for letters in ("abcde", "vwxyz")]
+    common = " ".join(f"{i}" for i in range(1100))
+    rows = [(i, common) for i in range(100)] + [(200 + i, " ".join(draw.choice(tongues[i % 2], 1500))) for i in range(80)]
+    held = [i for i in range(1000, 1400) if zlib.crc32(str(i).encode()) % 5 == 1][:40]
+    rows += [(i, " ".join([*draw.choice(tongues[0], 20), *draw.choice(tongues[k % 2], 20)])) for k, i in enumerate(held)]
+    out = {r["doc_id"]: r["score"] - r["base_score"] for r in score_documents(table(spark, rows)).collect()}
+    assert sum(out[i] for i in held[::2]) > sum(out[i] for i in held[1::2]) + 20
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["HTTP://WWW.Example.com/en/x?q#f", "http://a.example.com/en/1", "http://example.com", "http://b.net/es/", "http://b.net?x=/es/", None, "no scheme",
             "https://free-casino-bets.org/en/4", "https://city-museum.org/en/4", "x://É.net/fr/a://b"]
