@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm.chosen_path import near_copies
 from quotaflow.llm.decontamination import mark_benchmark_text
+from quotaflow.llm.fill_middle import fill_in_middle, restored
 from quotaflow.llm.language_model import score_documents
 from quotaflow.llm.line_frequency import drop_boilerplate
 from quotaflow.llm.packing import pack_documents
 from quotaflow.llm.quality_thresholds import judge_quality
+from quotaflow.llm.rendezvous import place_records, shard_of
 from quotaflow.llm.repeats import removed_items
+from quotaflow.llm.source_divergence import compare_sources
 from quotaflow.llm.suffix_dedup import remove_repeated_strings
 from quotaflow.llm.token_counts import count_tokens
 from quotaflow.llm.url_filter import judge_urls
@@ -116,3 +119,26 @@ def language_scores(spark: SparkSession, base: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
     """Each document's class of near copies and its number of links."""
     return near_copies(table(spark, base, "documents"))
+
+
+def middles_moved(spark: SparkSession, base: str) -> DataFrame:
+    """How each document is rewritten to train filling in a missing middle, and that it can be put together again."""
+    out = fill_in_middle(table(spark, base, "documents"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that mark each source."""
+    return compare_sources(table(spark, base, "documents"))
+
+
+SHARDS = 8
+
+
+def shard_places(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's place among eight equal shards, and its shard when a ninth is added."""
+    sized = table(spark, base, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"), shard_of(F.col("doc_id"), [1] * (SHARDS + 1)).alias("grown_shard"))
+    return place_records(sized, [1] * SHARDS).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
