@@ -6,7 +6,8 @@ are averaged, in a few rounds. The network reads and predicts symbols. The most
 each; every other word is spelled in pieces of a few bytes, so any word is predicted from all that precedes it
 and the network keeps its size when the vocabulary grows. A word's last piece differs from the same bytes
 elsewhere, so symbols can be read back in one way only. A word's probability is the mean of the network's and
-that by its exact count in the corpus, which keeps words right that a small corpus shows too seldom to learn.
+that by its exact count in the corpus, which keeps words right that a small corpus shows too seldom to learn. Words
+never counted share one count's part among them by their spelling, so no more than a whole is ever given out.
 
 Counts are exchanged between blocks of documents and shards of the vocabulary, so no task holds the vocabulary.
 """
@@ -29,12 +30,14 @@ from quotaflow.llm.repeats import NO_NUMBER, blocks_of, gathered, rows_of, shard
 from quotaflow.llm.url_filter import CAPITALS, SMALL
 from quotaflow.session import store
 
-BLOCK_BYTES = 16 << 20
-FREQUENT = 1022
+BLOCK_BYTES = 8 << 20
+# Words that are symbols of their own: at most so many, each seen often enough to be learnt as such.
+FREQUENT = 4094
+LEARNABLE = 200
 ROUNDS = 4
 # Pieces of two or more bytes; single bytes are always symbols.
-PIECES = 1024
-LONGEST = 4
+PIECES = 2561
+LONGEST = 5
 BYTES = 512
 
 
@@ -245,7 +248,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = lower.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) != fold).count()
     sums = counted.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     known, total = sums[0] + (ends > 0), sums[1] + ends
-    top = counted.select(F.explode("frequent").alias("x")).select("x.*").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = counted.select(F.explode("frequent").alias("x")).select("x.*").where(F.col("n") >= LEARNABLE).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     keys = np.array([r["word"] for r in top], np.int64).astype(np.uint64)
     parts = counted.select(F.explode("pieces").alias("x")).select("x.*").groupBy("piece").agg(F.sum("saved").alias("n")).orderBy(F.desc("n"), "piece").limit(PIECES).collect()
     codes = np.array([r["piece"] for r in parts], np.int64)
@@ -267,7 +270,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             base = np.log10((seen + 0.5) / (total + 0.5 * (known + 1)))
             written, starts, heads = symbols.sequence(block)
             spelled = np.add.reduceat(net.score(weights, written, starts), heads)
-            model = (np.logaddexp(spelled, base * math.log(10)) - math.log(2)) / math.log(10)
+            counted_share = base * math.log(10) + np.where(seen > 0, 0, spelled)
+            model = (np.logaddexp(spelled, counted_share) - math.log(2)) / math.log(10)
             sums = [np.add.reduceat(x, begins[:-1]) for x in (base, model)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(is_held_out(ids, folds, fold)), pa.array(np.diff(begins)), pa.array(ta.per_text(seen > 0, begins)),

@@ -24,6 +24,8 @@ IN_TERM = ta.byte_set([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 # Terms times sources that are compared in one task.
 CELLS = 1 << 16
+# Counts of this many terms are added up within a task before they are sent.
+ROWS = 1 << 20
 # Stands for a group as a whole among its terms.
 GROUP = ""
 
@@ -66,6 +68,25 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(docs), pa.array(total)], ["lang", "source", "term", "docs", "n"])
 
 
+def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's texts, added up."""
+    held, rows = [], 0
+
+    def added() -> Iterator[pa.RecordBatch]:
+        keys = ["lang", "source", "term"]
+        table = pa.Table.from_batches(held).group_by(keys).aggregate([("docs", "sum"), ("n", "sum")])
+        return iter(table.select([*keys, "docs_sum", "n_sum"]).rename_columns([*keys, "docs", "n"]).to_batches())
+
+    for batch in count_terms(batches):
+        held.append(batch)
+        rows += len(batch)
+        if rows > ROWS:
+            yield from added()
+            held, rows = [], 0
+    if held:
+        yield from added()
+
+
 def collapsed(docs: DataFrame) -> DataFrame:
     """One row for each distinct text of a language, with its copies in each source."""
     keyed = docs.withColumn("key", F.unhex(F.sha2("text", 256)))
@@ -115,10 +136,13 @@ def compare_sources(docs: DataFrame, lang_col: str = "lang", source_col: str = "
     """
     columns = {"lang": lang_col, "source": source_col, "text": text_col}
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(k) for k, c in columns.items()))
-    found = collapsed(rows).mapInArrow(count_terms, "lang string, source string, term string, docs long, n long")
-    found = store(found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "terms")
-    kept = found.where(F.col("term") != GROUP).groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs)
-    counts = store(found.join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
+    found = collapsed(rows).mapInArrow(merged, "lang string, source string, term string, docs long, n long")
+    # Dealt by term, so that adding up a source's counts and those of the whole language takes one shuffle.
+    found = found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    term = Window.partitionBy("lang", "term")
+    found = found.select("lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"), F.sum("docs").over(term).alias("docs"))
+    found = store(found.where((F.col("docs") >= min_docs) | (F.col("term") == GROUP)), "terms")
+    counts = found.where(F.col("term") != GROUP)
 
     groups = found.where(F.col("term") == GROUP).select("lang", "source")
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -186,3 +186,12 @@ def test_pipeline_keeps_clean_documents(spark, odd_dir):
     out = corpus_pipeline.run(spark, odd_dir)
     ids = {r["doc_id"] for r in out.select("doc_id").distinct().collect()}
     assert 0.7 * docs.count() < len(ids) <= docs.count()
+
+
+def test_unseen_words_share_their_part(spark):
+    """All made-up unseen words together are no likelier than one count."""
+    unseen = [a + b for a in "bcdfgh" for b in "xyzvw"]
+    rows = [(i, "one two three one two") for i in range(60)] + [(1000 + i, w) for i, w in enumerate(unseen) if zlib.crc32(str(1000 + i).encode()) % 5 == 1]
+    out = [r for r in score_documents(table(spark, rows)).collect() if r["doc_id"] >= 1000]
+    assert len(out) > 3 and all(r["n_known"] == 1 for r in out)
+    assert all(r["score"] < r["base_score"] for r in out)
