@@ -8,6 +8,7 @@ stretches at least as long as the shortest phrase, can be part of a match, so on
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from quotaflow.llm import text_arrays as ta
 from quotaflow.llm.fm_index import FMIndex
+from quotaflow.session import store
 
 SHARD_BYTES = 4 << 20
 # Benchmark text that one pass over the documents looks for; larger benchmarks take more passes.
@@ -86,13 +88,24 @@ class Phrases:
         return which, origin[index.locate(place)]
 
 
-def benchmark_passes(benchmark: DataFrame, item_col: str, text_col: str) -> list[list[tuple[str, str]]]:
-    """The benchmark's items in groups of bounded size, so that each can go to every task."""
+def benchmark_passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark's items in groups of bounded size, one at a time, so that each can go to every task."""
     rows = benchmark.where(F.col(text_col).isNotNull()).select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // PASS_BYTES
-    return [[(r["item"], r["text"]) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == g).distinct().collect()]
-            for g in range(groups)]
+    for g in range(groups):
+        yield [(r["item"], r["text"]) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == g).distinct().collect()]
+
+
+def removal_spans(hit: np.ndarray, starts: np.ndarray, first: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte ranges to cut: neighbouring hit words are one, with what stands between them and up to the next word."""
+    edge = np.zeros(len(hit) + 1, bool)
+    edge[first] = True
+    before, after = np.append(False, hit[:-1]) & ~edge[:-1], np.append(hit[1:], False) & ~edge[1:]
+    last = np.flatnonzero(hit & ~after)
+    text_end = offsets[np.searchsorted(first, last, "right")]
+    following = np.append(starts, 0)[last + 1]
+    return starts[hit & ~before], np.where(edge[last + 1], text_end, following)
 
 
 def without_spans(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -112,7 +125,8 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     Letters A-Z count as lower case. An item with fewer words is one window; an item without words has
     none. Returns the ``carried`` columns (doc_id unless told otherwise), n_words, n_hit (words inside an
     occurrence), items (sorted ids of the items found), contaminated (a twentieth of the words or more
-    are hit) and clean_text (the text without the hit words; null where nothing is hit).
+    are hit) and clean_text (the text without the hit words and what follows them up to the next word; null
+    where nothing is hit).
     Carried columns with the name of a result are left out. A null text has no words; repeated rows and
     repeated items change nothing; an empty table gives an empty one.
     """
@@ -121,7 +135,9 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     found = docs.select(*columns, F.col(text_col).cast("string").alias("searched text"),
                         F.array().cast("array<long>").alias("hit words"), F.array().cast("array<string>").alias("items"),
                         F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("string").alias("clean_text"))
-    for items in benchmark_passes(benchmark, item_col, item_text_col):
+    for turn, items in enumerate(benchmark_passes(benchmark, item_col, item_text_col)):
+        # Stored between passes, so that only one group of items is held at a time.
+        found = store(found, "searched") if turn else found
         found = found.mapInArrow(search_pass(Phrases(items, window), len(columns)), T.StructType(found.schema.fields))
     n_hit = F.size("hit words").cast("long")
     return found.select(*columns, "n_words", n_hit.alias("n_hit"), F.array_sort("items").alias("items"),
@@ -153,7 +169,7 @@ def search_pass(phrases: Phrases, n_carried: int):
                 for d, p in {*zip(doc.tolist(), which.tolist())}:
                     begin = int(phrases.first_member[p])
                     items[d] += phrases.members[begin:begin + int(phrases.n_members[p])]
-                clean = without_spans(data, offsets, starts[words], ends[words])
+                clean = without_spans(data, offsets, *removal_spans(hit, starts, first, offsets))
                 some = pa.array(np.diff(upto) > 0)
                 own = [pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(words - np.repeat(first[:-1], np.diff(upto)))),
                        pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())), pa.array(np.diff(first)),

@@ -1,7 +1,8 @@
 """Drop boilerplate lines: lines that stand on a large part of a site's pages.
 
 Method: site-relative frequency. For each host, the number of pages that contain a line is divided
-by the host's pages. Everything runs as DataFrame expressions.
+by the host's pages, less a few pages, which asks for a larger share on a small host and for nothing more
+on a large one. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ def line_keys(text: str | Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
-def boilerplate(docs: DataFrame, host_col: str, text_col: str, ratio: float, min_pages: int) -> DataFrame:
+def boilerplate(docs: DataFrame, host_col: str, text_col: str, ratio: float, spare: int) -> DataFrame:
     """Each host's boilerplate lines, as an array of fingerprints.
 
     Pages with the same text count as one page: copies of an article don't make it boilerplate. A
@@ -28,29 +29,32 @@ def boilerplate(docs: DataFrame, host_col: str, text_col: str, ratio: float, min
     # The page total is counted as one more line, with a null key, that stands on every page.
     lines = pages.select("host", "page", F.explode(F.concat("keys", F.array(F.lit(None).cast("long")))).alias("key"))
     counts = lines.distinct().groupBy("host", "key").agg(F.count("*").alias("n"))
-    often = counts.where((F.col("n") >= min_pages) | F.col("key").isNull())
+    often = counts.where((F.col("n") > spare) | F.col("key").isNull())
     total = often.where("key is null").select("host", F.col("n").alias("total"))
-    return (often.where("key is not null").join(total, "host").where(F.col("n") > ratio * F.col("total"))
+    return (often.where("key is not null").join(total, "host").where(F.col("n") - spare > ratio * F.col("total"))
             .groupBy("host").agg(F.collect_list("key").alias("boilerplate")))
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = 0.08,
-                     min_pages: int = 10) -> DataFrame:
-    """Remove from every text the lines that more than ``ratio`` of its host's pages contain.
+                     spare: int = 3) -> DataFrame:
+    """Remove from every text the lines that more than ``ratio`` of its host's pages contain, not counting ``spare`` of them.
 
-    Keeps the columns of ``docs``, replaces the text and adds n_lines and n_dropped. Lines on fewer
-    than ``min_pages`` pages always stay, so small hosts lose nothing by chance. Blank lines stay.
+    So a line of all pages goes from a host with four pages or more, and one of two or three pages always stays.
+    Keeps the columns of ``docs``, replaces the text and adds n_lines and n_dropped. Blank lines stay.
     A null text stays null and counts as a page without lines; rows without a host form one host;
     repeated rows count once and are treated alike; an empty table gives an empty one.
     """
     # Stored, the lines have a known size: Spark sends them to every task if they are few, and can otherwise
     # split the documents of a large host.
-    found = store(boilerplate(docs, host_col, text_col, ratio, min_pages).withColumnRenamed("host", "__host"), "boilerplate")
-    joined = docs.join(found, F.coalesce(docs[host_col].cast("string"), F.lit("")) == found["__host"], "left")
-    lines = F.split(F.col(text_col), "\n")
-    stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate", F.xxhash64(F.trim(x))) & (F.trim(x) != ""), F.lit(False)))
-    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).cast("long")
-    n_stay = F.when(F.col("boilerplate").isNull(), n_lines).otherwise(F.when(F.col(text_col).isNull(), 0).otherwise(F.size(stays))).cast("long")
-    out = F.when(F.col("boilerplate").isNull() | F.col(text_col).isNull(), F.col(text_col)).otherwise(F.array_join(stays, "\n"))
-    rest = [docs[c] if c != text_col else out.alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*rest, n_lines.alias("n_lines"), (n_lines - n_stay).alias("n_dropped"))
+    found = store(boilerplate(docs, host_col, text_col, ratio, spare), "boilerplate")
+    pages = docs.select(F.struct("*").alias("page"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")).join(found, "host", "left")
+    # Taken from the table itself: a name alone could mean one of the columns selected here.
+    page, known = pages["page"], pages["boilerplate"]
+    text = page[text_col]
+    lines = F.split(text, "\n")
+    stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(known, F.xxhash64(F.trim(x))) & (F.trim(x) != ""), F.lit(False)))
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long")
+    n_stay = F.when(known.isNull(), n_lines).otherwise(F.when(text.isNull(), 0).otherwise(F.size(stays))).cast("long")
+    out = F.when(known.isNull() | text.isNull(), text).otherwise(F.array_join(stays, "\n"))
+    rest = [page[c].alias(c) if c != text_col else out.alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return pages.select(*rest, n_lines.alias("n_lines"), (n_lines - n_stay).alias("n_dropped"))

@@ -57,7 +57,7 @@ def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
-    """How many lines each document loses because most of its source's documents have them."""
+    """How many lines each document loses because a large part of its source's documents have them."""
     out = drop_boilerplate(table(spark, base, "documents"))
     return out.select("doc_id", "source", "n_lines", "n_dropped", F.sha2("text", 256).alias("text_sha256"))
 

@@ -93,3 +93,16 @@ def source_differences(rows, min_docs, top):
             terms = [(whole[w] - own[s][w], w.encode(), w) for w in kept if counts[lang, s][w] and own[s][w] > whole[w]]
             out += [(lang, s, part, item, -value, i) for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])) for i, (value, _, item) in enumerate(found, 1)]
     return out
+
+
+def without_boilerplate(pages, ratio, spare):
+    """Each page's text without boilerplate. Pages are (host, text)."""
+    lines = [(host or "", frozenset(x.strip(" ") for x in (text or "").split("\n")) - {""}) for host, text in pages]
+    distinct = defaultdict(set)
+    for host, own in lines:
+        distinct[host].add(own)
+    on = {host: Counter(x for own in sets for x in own) for host, sets in distinct.items()}
+    for host, text in pages:
+        host, kept = host or "", (text or "").split("\n")
+        kept = [x for x in kept if not x.strip(" ") or on[host][x.strip(" ")] - spare <= ratio * len(distinct[host])]
+        yield None if text is None else "\n".join(kept)

@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotaflow.llm import queries
+from quotaflow.llm import decontamination, queries
 from quotaflow.llm.decontamination import mark_benchmark_text
 from quotaflow.llm.fm_index import FMIndex
 from quotaflow.llm.language_model import score_documents
@@ -92,6 +93,16 @@ def test_benchmark_text(spark):
     assert {r["clean_text"] for r in out if r["n_words"] == r["n_hit"] == 1} == {""}
 
 
+def test_benchmark_text_goes_in_one_piece(spark, monkeypatch):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(1, "Before it, " + ", ".join(words[:20]) + "; after it."), (2, ", ".join(words[5:30]) + " !"), (3, "word0 alone"), (4, "(" + " ".join(words[20:]) + ")\nnext")]
+    items = spark.createDataFrame([("a", " ".join(words[:20])), ("b", " ".join(words[20:]))], "item_id string, text string")
+    want = {1: "Before it, after it.", 2: ", ".join(words[20:30]) + " !", 3: None, 4: "(next"}
+    for size in (decontamination.PASS_BYTES, 100):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+        assert {r["doc_id"]: r["clean_text"] for r in mark_benchmark_text(table(spark, rows), items).collect()} == want
+
+
 def test_most_probable_segmentation():
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "abc": -9.0, "bc": -2.2, "c": -4.0}
 
@@ -195,3 +206,15 @@ def test_unseen_words_share_their_part(spark):
     out = [r for r in score_documents(table(spark, rows)).collect() if r["doc_id"] >= 1000]
     assert len(out) > 3 and all(r["n_known"] == 1 for r in out)
     assert all(r["score"] < r["base_score"] for r in out)
+
+
+def test_pipeline_keeps_different_texts_of_one_number(spark, odd_dir):
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in draw.integers(0, 9999, 60)) for _ in range(4)]
+    rows = [(7, texts[0]), (7, texts[1]), (8, texts[0]), (None, texts[2]), (None, texts[3]), (None, texts[2]), (9, None), (10, "")]
+    docs = table(spark, rows).withColumn("row", F.lit("x"))
+    kept = corpus_pipeline.near_duplicates(spark, docs, odd_dir).collect()
+    assert sorted(r["text"] or "" for r in kept) == sorted([*texts, "", ""])
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), odd_dir).count() == 0, name
+        assert stage(spark, docs, odd_dir).count() >= 0, name

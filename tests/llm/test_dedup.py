@@ -97,6 +97,18 @@ def test_boilerplate_lines_go_and_content_stays(spark):
     assert got == {**{i: (f"story {i}\n\n  tail {i}", 1) for i in range(30)}, 99: (None, 0), 98: ("", 0), 97: ("", 1), 50: ("a copied story", 0)}
 
 
+def test_boilerplate_against_plain_counts(spark):
+    draw = random.Random(4)
+    hosts = [*"abc", None] + ["large"] * 6
+    pages = [(draw.choice(hosts), "\n".join(draw.choices(["menu", " menu", "", "footer", *(f"line {k}" for k in range(40))], k=draw.randrange(9)))) for _ in range(300)]
+    pages += [("small", f"menu\nstory {i}") for i in range(9)] + [("pair", f"menu\nstory {i}") for i in range(2)] + [("long", "x " * 400_000 + "\nmenu"), ("a", None)]
+    docs = spark.createDataFrame([(i, *p, "x", "y") for i, p in enumerate(pages)], "doc_id long, source string, text string, boilerplate string, host string")
+    out = {r["doc_id"]: r for r in drop_boilerplate(docs).collect()}
+    assert [out[i]["text"] for i in range(len(pages))] == list(plain.without_boilerplate(pages, 0.08, 3))
+    assert {r["boilerplate"] for r in out.values()} == {"x"}
+    assert {out[i]["n_dropped"] for i, p in enumerate(pages) if p[0] == "small"} == {1}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     for result in (remove_repeated_windows(none), remove_repeated_strings(none), near_copies(none), drop_boilerplate(none)):
