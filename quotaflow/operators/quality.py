@@ -34,14 +34,25 @@ def missing_columns(grid: DataFrame, uploads: DataFrame) -> DataFrame:
             .withColumn("rule", F.lit("missing_column")).withColumn("severity", F.lit("error")))
 
 
-# Values that must be filled, for layouts where some may be blank; elsewhere every value must be.
+# Values that must be filled, for layouts where some may be blank; elsewhere every value must be. Numbers that a
+# statement leaves out are loaded as 0 in these layouts, so they are filled.
 MUST_BE_FILLED = {
     "novo": ("customer_number", "extension", "commission_rate", "commission_amount", "comm_year", "comm_month"),
-    "chemence": ("source_id", "sales_rep", "account_number", "part", "sales_total", "commission", "comm_year", "comm_month"),
+    "chemence": ("source_id", "sales_rep", "account_number", "sales_total", "commission", "comm_year", "comm_month"),
 }
 # Fields that come from the upload, or fall back to it.
 UPLOAD_FIELDS = {"file_id", "row_no", "upload_id", "source", "comm_year", "comm_month", "rev_year", "rev_month",
-                 "uploaded_at", "header_row", "statement_date"}
+                 "uploaded_at", "header_row", "statement_date", "unfilled"}
+
+
+def blank_columns(source: str, lines: DataFrame) -> F.Column:
+    """The names of a loaded line's values that are null or empty though they must be filled.
+
+    Loaders that drop columns which must be filled list the blank ones in ``unfilled``.
+    """
+    names = MUST_BE_FILLED.get(source) or [c for c in lines.columns if c not in UPLOAD_FIELDS]
+    blank = F.array_compact(F.array(*[F.when(blank_cell(F.col(c).cast("string")), F.lit(c)) for c in names]))
+    return F.concat(blank, "unfilled") if "unfilled" in lines.columns else blank
 
 
 def blank_cells(lines: dict) -> DataFrame:
@@ -50,14 +61,10 @@ def blank_cells(lines: dict) -> DataFrame:
     ``lines`` holds each layout's loaded lines by layout name. Cells that a statement leaves out
     because they repeat the row above are filled by then and don't count.
     """
-    parts = []
-    for source, loaded in lines.items():
-        names = MUST_BE_FILLED.get(source) or [c for c in loaded.columns if c not in UPLOAD_FIELDS]
-        blank = F.array(*[F.when(blank_cell(F.col(c).cast("string")), F.lit(c)) for c in names])
-        parts.append(loaded.select("file_id", F.col("row_no").cast("bigint").alias("row_no"), F.lit(source).alias("source"),
-                                   F.explode(F.array_compact(blank)).alias("column"), F.lit("blank").alias("rule"),
-                                   F.lit("error").alias("severity")))
-    return union_sources(*parts)
+    return union_sources(*(
+        loaded.select("file_id", F.col("row_no").cast("bigint").alias("row_no"), F.lit(source).alias("source"),
+                      F.explode(blank_columns(source, loaded)).alias("column"), F.lit("blank").alias("rule"), F.lit("error").alias("severity"))
+        for source, loaded in lines.items()))
 
 
 def nonpositive_amounts(qb_lines: DataFrame) -> DataFrame:

@@ -53,15 +53,16 @@ def loaded_lines(grid: DataFrame, uploads: DataFrame, territory: DataFrame,
         "ternio": L.load_ternio(g["ternio"], uploads, territory),
         "novo": L.load_novo(g["novo"], uploads, territory),
         "chemence": L.load_chemence(g["chemence"], uploads, territory),
-        "summit_sheet": L.load_summit_sheet(g["summit_sheet"], uploads).withColumn(
-            "rev_date", F.make_date("rev_year", "rev_month", F.lit(1))),
-        "summit_grid": L.load_summit_grid(g["summit_grid"], uploads).withColumn(
-            "rev_date", F.col("rev_month_start")),
+        # Summit Medical statements name no rep: it is filled in by hand.
+        "summit_sheet": L.load_summit_sheet(g["summit_sheet"], uploads).withColumns(
+            {"rev_date": F.make_date("rev_year", "rev_month", F.lit(1)), "sales_rep": F.lit(None).cast("string")}),
+        "summit_grid": L.load_summit_grid(g["summit_grid"], uploads).withColumns(
+            {"rev_date": F.col("rev_month_start"), "sales_rep": F.lit(None).cast("string")}),
     }
 
 
-def to_fact_lines(source: str, lines: DataFrame) -> DataFrame:
-    """One supplier's lines in fact-table shape, before pricing."""
+def to_fact_lines(source: str, lines: DataFrame, *more: F.Column) -> DataFrame:
+    """One supplier's lines in fact-table shape, before pricing, with ``more`` columns at the end."""
     sales, rev, line = FACT_MAPPING[source]
     if "rev_date" not in lines.columns:
         lines = lines.withColumn("rev_date", F.col("rev_month_start"))
@@ -76,7 +77,7 @@ def to_fact_lines(source: str, lines: DataFrame) -> DataFrame:
         F.when(override, F.col("rev_month")).otherwise(F.month("rev_date")).alias("rev_month"),
         "comm_year", "comm_month",
         F.col(sales).cast("decimal(15,2)").alias("sales_actual"),
-        F.col(rev).cast("decimal(15,2)").alias("rev_actual"))
+        F.col(rev).cast("decimal(15,2)").alias("rev_actual"), *more)
 
 
 def harmonise(lines: DataFrame, rates: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.operators import commission as C
-from quotaflow.operators import quality as Q
 from quotaflow.operators import reports as R
-from quotaflow.plans.harmonise import SOURCE_SCOPED_TIER_DATING, harmonise_lines
+from quotaflow.plans.gates import accepted_lines
+from quotaflow.plans.harmonise import SOURCE_SCOPED_TIER_DATING, harmonise
 from quotaflow.schemas import FACT
 from quotaflow.session import cut_lineage
 from quotaflow.sources.sinks import save_period
@@ -27,11 +27,9 @@ PERIOD = ["data_source", "_period"]
 SAVED_BY_LINE = ("QuickBooks",)
 
 
-def gated_lines(grid, uploads, territory, rates, service_lines) -> DataFrame:
-    """Harmonised lines of files that pass the header check (a failing file is blocked)."""
-    lines = harmonise_lines(grid, uploads, territory, rates, service_lines)
-    blocked = Q.missing_columns(grid, uploads).select("file_id").distinct()
-    return lines.join(blocked, "file_id", "left_anti")
+def gated_lines(grid, uploads, territory, rates, service_lines, edits) -> DataFrame:
+    """Priced lines, after hand edits, of the files that may be saved (see ``gates``)."""
+    return harmonise(accepted_lines(grid, uploads, territory, rates, service_lines, edits), rates)
 
 
 def apply_uploads(stored: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -72,18 +70,18 @@ def redate_tiers(facts: DataFrame, thresholds: DataFrame, source_scoped: bool =
     return out
 
 
-def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines,
+def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines, edits,
                       stored: DataFrame, source_scoped: bool = False) -> DataFrame:
-    """The new fact table after applying every upload and re-dating tier 2."""
-    lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines))
+    """The new fact table after applying every upload that may be saved and re-dating tier 2."""
+    lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines, edits))
     facts = cut_lineage(apply_uploads(stored, lines, uploads))
     return redate_tiers(facts, thresholds, source_scoped)
 
 
-def month_end_close(grid, uploads, territory, rates, thresholds, objectives, service_lines,
+def month_end_close(grid, uploads, territory, rates, thresholds, objectives, service_lines, edits,
                     stored: DataFrame) -> dict:
     """Ingest, refresh and re-date, then the reports of the month-end pack."""
-    facts = ingest_statements(grid, uploads, territory, rates, thresholds, service_lines, stored)
+    facts = ingest_statements(grid, uploads, territory, rates, thresholds, service_lines, edits, stored)
     return {
         "facts": facts,
         "commission_report": R.commission_report(facts, thresholds),
@@ -92,6 +90,21 @@ def month_end_close(grid, uploads, territory, rates, thresholds, objectives, ser
     }
 
 
+def payout_restatement(before: DataFrame, after: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """What reps are owed, or were overpaid, for each commission month when the fact table changes.
+
+    Both sides are paid by the catch-up rule, so a month can change without a changed line of its own: the threshold may
+    be reached earlier or later than before. A side without a payout counts as 0.
+    """
+    keys = [*C.GROUP, "comm_month"]
+    sides = [C.tiered_payout(facts, thresholds).select(*keys, *(F.col("payout") if n == k else F.lit(0).cast("decimal(25,2)").alias("payout") for k in (0, 1)))
+             .toDF(*keys, "payout_before", "payout_after") for n, facts in enumerate((before, after))]
+    # Adding up instead of joining also meets rows without a month.
+    sums = [F.sum(c).cast("decimal(25,2)").alias(c) for c in ("payout_before", "payout_after")]
+    both = sides[0].union(sides[1]).groupBy(*keys).agg(*sums)
+    return both.withColumn("difference", (F.col("payout_after") - F.col("payout_before")).cast("decimal(25,2)"))
+
+
 def tier2_eligibility_quickbooks(qb_lines: DataFrame, stored: DataFrame,
                                  thresholds: DataFrame) -> DataFrame:
     """Provisional QuickBooks tier-2 month per rep, line and commission year.

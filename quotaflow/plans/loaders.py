@@ -36,6 +36,11 @@ def _override_month_start() -> F.Column:
                                                              F.lit(1)))
 
 
+def unfilled(names: list) -> F.Column:
+    """The names of the given statement columns whose cells are blank."""
+    return F.array_compact(F.array(*[F.when(blank_cell(cell(c)), F.lit(c)) for c in names])).alias("unfilled")
+
+
 # --- Cygnus -----------------------------------------------------------------------------------
 
 CYGNUS_FILL = {"invoice": "Invoice", "sales_rep_vendor": "Sales Rep", "cust_id": "Cust. ID",
@@ -210,6 +215,10 @@ def load_novo(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> Data
 
 # --- Chemence ---------------------------------------------------------------------------------
 
+# Text that every Chemence line must have, besides its identifiers; the lines themselves don't keep it.
+CHEMENCE_FILLED = ["Source", "Sales Group", "Account Name", "Street", "City", "State", "Zip", "Description", "Part #", "UOM"]
+
+
 def load_chemence(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> DataFrame:
     """Chemence lines: numbers default to 0, derived rate, repaired account IDs."""
     r = drop_blank_rows(layout_rows(grid, uploads, "chemence"))
@@ -224,7 +233,7 @@ def load_chemence(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
     r = attribute_rep(r, territory, "Chemence", "account_number", on)
     return r.select("file_id", "row_no", "account_number", "source_id", "rev_date", "sales_total",
                     "commission", "rate", "sales_rep", "comm_year", "comm_month", "rev_year",
-                    "rev_month", "upload_id", cell("Part #").alias("part"))
+                    "rev_month", "upload_id", unfilled(CHEMENCE_FILLED))
 
 
 # --- Summit Medical ---------------------------------------------------------------------------

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotaflow.functions.cells import WS, strip_ws
+from quotaflow.operators.quality import duplicate_uploads
+from quotaflow.operators.rows import union_sources
+from quotaflow.plans import gates
 from quotaflow.plans import harmonise as H
 from quotaflow.plans import ingest as I
 from quotaflow.plans import loaders as L
@@ -22,14 +26,27 @@ def ingest_statements(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after applying every upload, with tier-2 dates recomputed."""
     t = Tables(spark, base)
     return I.ingest_statements(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
-                               t.tier_thresholds, t.service_lines, t.fact_history)
+                               t.tier_thresholds, t.service_lines, t.line_edits, t.fact_history)
+
+
+def upload_gate_report(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each uploaded file may be saved after its hand edits, and what blocks it."""
+    t = Tables(spark, base)
+    lines = gates.edited_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines, t.line_edits)
+    return gates.judge_files(lines, t.statement_grid, t.statement_uploads, t.rep_rates)
+
+
+def payout_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """What each rep is owed or was overpaid per commission month once all uploads are applied."""
+    t = Tables(spark, base)
+    return I.payout_restatement(t.fact_history, ingest_statements(spark, base), t.tier_thresholds)
 
 
 def replay_uploads_in_order(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after applying uploads in upload order, tier dating scoped per source."""
     t = Tables(spark, base)
     return I.ingest_statements(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
-                               t.tier_thresholds, t.service_lines, t.fact_history,
+                               t.tier_thresholds, t.service_lines, t.line_edits, t.fact_history,
                                source_scoped=True)
 
 
@@ -37,7 +54,8 @@ def month_end_close(spark: SparkSession, base: str) -> DataFrame:
     """Month-end pack; returns the all-rep commission report over the refreshed facts."""
     t = Tables(spark, base)
     pack = I.month_end_close(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
-                             t.tier_thresholds, t.rep_objectives, t.service_lines, t.fact_history)
+                             t.tier_thresholds, t.rep_objectives, t.service_lines, t.line_edits,
+                             t.fact_history)
     return pack["commission_report"]
 
 
@@ -64,6 +82,26 @@ CUSTOMER_KEYS = {
 }
 
 
+def customer_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales and commission per supplier and customer; files uploaded again unchanged count once.
+
+    Customers are compared without regard to case and spacing; lines without one are left out.
+    """
+    t = Tables(spark, base)
+    loaded = H.loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines)
+    named = [H.to_fact_lines(layout, lines, F.lower(F.regexp_replace(strip_ws(CUSTOMER_KEYS[layout][1]), f"{WS}+", " ")).alias("customer"))
+             for layout, lines in loaded.items()]
+    again = duplicate_uploads(t.statement_grid, t.statement_uploads).select("file_id")
+    lines = union_sources(*named).where("customer != ''").join(again, "file_id", "left_anti")
+
+    def total(amount: str, name: str):
+        return F.sum(F.coalesce(amount, F.lit(0))).cast("decimal(25,2)").alias(name)
+
+    month = [F.year("rev_date").alias("rev_year"), F.month("rev_date").alias("rev_month")]
+    return lines.groupBy("data_source", "customer", *month).agg(
+        F.count("*").alias("lines"), total("sales_actual", "sales"), total("rev_actual", "commission"), F.count_distinct("sales_rep").alias("reps"))
+
+
 def unattributed_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customers whose lines got no known rep, with their first territory row if any.
 

@@ -37,7 +37,7 @@ def apply_pending(spark: SparkSession, store: str, journal: str, tables, only: D
     uploads = (tables.statement_uploads.join(known, "upload_id", "left_semi")
                .join(pending.select("source").distinct(), "source", "left_semi"))
     lines = cut_lineage(gated_lines(tables.statement_grid, uploads, tables.rep_territory, tables.rep_rates,
-                                    tables.service_lines))
+                                    tables.service_lines, tables.line_edits))
     facts = apply_uploads(S.read_fact_store(spark, store), lines, uploads)
     new = lines.join(pending.select("upload_id").distinct(), "upload_id", "left_semi")
     touched = new.select(*(F.col(c).alias(f"_{c}") for c in S.FACT_PARTITIONS)).distinct()

@@ -44,6 +44,9 @@ LINE_STATUS = _s(("product_line", StringType()), *[(m, BooleanType()) for m in M
 
 REP_ACCESS = _s(("sales_rep", StringType()), ("permission", StringType()))
 
+LINE_EDITS = _s(("edit_id", LongType()), ("file_id", StringType()), ("row_no", LongType()), ("deleted", BooleanType()),
+                ("sales_rep", StringType()), ("rev_date", DateType()))
+
 FACT = _s(("file_id", StringType()), ("row_no", LongType()), ("data_source", StringType()),
           ("product_line", StringType()), ("sales_rep", StringType()), ("rev_date", DateType()),
           ("rev_year", IntegerType()), ("rev_month", IntegerType()), ("comm_year", IntegerType()),
@@ -62,5 +65,6 @@ TABLES = {
     "service_lines": SERVICE_LINES,
     "line_status": LINE_STATUS,
     "rep_access": REP_ACCESS,
+    "line_edits": LINE_EDITS,
     "fact_history": FACT,
 }
