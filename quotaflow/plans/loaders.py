@@ -19,7 +19,7 @@ from quotaflow.operators.attribution import attribute_rep, service_line_lookup
 from quotaflow.operators.ledger import pair_payments
 from quotaflow.operators.pages import stitch_address_rows, strip_page_furniture
 from quotaflow.operators.rows import blank_cell, contains_marker, drop_blank_rows, forward_fill
-from quotaflow.sources.grid import at, cell, file_rows, layout_files, layout_rows
+from quotaflow.sources.grid import at, cell, date_cell, file_rows, layout_files, layout_rows
 
 # Date forms per supplier.
 ISO_OR_US = ("iso", "us_slash")
@@ -59,7 +59,7 @@ def cygnus_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:
 def load_cygnus(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> DataFrame:
     """Typed Cygnus lines with the rep credited by customer name at the revenue month."""
     r = cygnus_rows(grid, uploads).where(F.col("invoice").isNotNull())
-    r = r.select("*", parse_date(cell("ClosedDate"), ISO_OR_US).alias("rev_date"),
+    r = r.select("*", date_cell(r, "ClosedDate", ISO_OR_US).alias("rev_date"),
                  parse_money(cell("Invoice Total")).alias("invoice_total"),
                  parse_money(cell("Total Rep Due")).alias("rep_due"))
     on = F.coalesce(month_start("rev_date"), _upload_month_start())
@@ -79,7 +79,7 @@ def load_logiquip(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
              "item_class": "Item Class", "agency": "Agency", "contract": "Contract",
              "doc_num": "Doc Num"}
     r = r.select("*", *[cell(v).alias(k) for k, v in names.items()],
-                 parse_date(cell("Date Paid"), US_DASH_ONLY).alias("rev_date"),
+                 date_cell(r, "Date Paid", US_DASH_ONLY).alias("rev_date"),
                  parse_percent(cell("Comm Rate"), "divide", decimal_comma=True).alias("comm_rate"),
                  parse_money(cell("Doc Amt")).alias("doc_amt"),
                  parse_money(cell("Comm Amt")).alias("comm_amt"))
@@ -109,7 +109,7 @@ INTERCOMPANY_CUSTOMER = "HHS Transfers Customer"
 def quickbooks_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     """QuickBooks data rows (all-blank rows removed) with the first exclusion reason."""
     r = drop_blank_rows(layout_rows(grid, uploads, "quickbooks"))
-    d = parse_date(cell("Date"), US_ONLY)
+    d = date_cell(r, "Date", US_ONLY)
     reason = (F.when(F.coalesce(strip_ws(cell("Line order")) == "0", F.lit(False)), "line_order_0")
               .when(blank_cell(cell("Quantity")), "no_quantity")
               .when(F.coalesce(cell("Company name") == INTERCOMPANY_CUSTOMER, F.lit(False)),
@@ -144,7 +144,7 @@ def inspektor_lines(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     """InspeKtor rows with a rep, before whole-file date rejection."""
     r = layout_rows(grid, uploads, "inspektor")
     r = r.select("*", clean_text(cell("Name"), collapse=True).alias("sales_rep"),
-                 parse_date(cell("Date"), US_ONLY).alias("rev_date"))
+                 date_cell(r, "Date", US_ONLY).alias("rev_date"))
     return r.where(F.col("sales_rep").isNotNull())
 
 
@@ -184,7 +184,7 @@ def load_sunoptic(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
     """Sunoptic lines; the territory's rep for the customer overrides the file's rep."""
     r = layout_rows(grid, uploads, "sunoptic")
     r = drop_blank_rows(r, [cell(c) for c in SUNOPTIC_KEY_COLUMNS])
-    invoice_month = month_start(parse_date(cell("Invoice Date"), ISO_OR_US))
+    invoice_month = month_start(date_cell(r, "Invoice Date", ISO_OR_US))
     r = r.select("*", F.coalesce(_override_month_start(), invoice_month).alias("rev_month_start"),
                  F.btrim(cell("Customer ID"), F.lit(" ")).alias("customer_id"))
     r = attribute_rep(r, territory, "Sunoptics", "customer_id", "rev_month_start")
@@ -200,7 +200,7 @@ def load_sunoptic(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
 def load_novo(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> DataFrame:
     """Novo lines: verbatim identifiers, numbers default to 0, auto-detected percent."""
     r = drop_blank_rows(layout_rows(grid, uploads, "novo"))
-    invoice_month = month_start(parse_date(cell("Invoice Date"), US_ONLY))
+    invoice_month = month_start(date_cell(r, "Invoice Date", US_ONLY))
     r = r.select("*", cell("Customer Number").alias("customer_number"),
                  cell("Invoice Number").alias("invoice_number"),
                  F.coalesce(_override_month_start(), invoice_month).alias("rev_month_start"))
@@ -226,7 +226,7 @@ def load_chemence(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
     comm = parse_money(cell("Commission"), junk=0)
     r = r.select("*", normalize_id(cell("Account Number")).alias("account_number"),
                  normalize_id(cell("Source ID")).alias("source_id"),
-                 parse_date(cell("Invoice Date"), ISO_OR_US).alias("rev_date"),
+                 date_cell(r, "Invoice Date", ISO_OR_US).alias("rev_date"),
                  sales.alias("sales_total"), comm.alias("commission"),
                  F.when(sales != 0, F.round(comm / sales, 2)).cast("decimal(12,2)").alias("rate"))
     on = F.coalesce(month_start("rev_date"), _upload_month_start())

@@ -410,3 +410,15 @@ def sales_history(spark: SparkSession, base: str) -> DataFrame:
     return (lines.join(reps, "sales_rep", "left_semi")
             .select("file_id", "row_no", "sales_rep", "customer", "rev_date", "invoice_total")
             .orderBy(F.asc_nulls_last("rev_date"), "sales_rep"))
+
+
+# Suppliers that send workbooks.
+WORKBOOK_LAYOUTS = ["cygnus", "logiquip", "quickbooks", "inspektor", "sunoptic", "novo", "chemence"]
+
+
+def load_workbook_lines(grid: DataFrame, uploads: DataFrame, territory: DataFrame, service_lines: DataFrame) -> DataFrame:
+    """Date, sale and rep of every line in statement workbooks (see ``workbooks.read_typed_workbooks``)."""
+    from quotaflow.plans.harmonise import loaded_lines, to_fact_lines
+    loaded = loaded_lines(grid, uploads.where(F.col("source").isin(WORKBOOK_LAYOUTS)), territory, service_lines)
+    lines = ROWS.union_sources(*(to_fact_lines(n, loaded[n]) for n in WORKBOOK_LAYOUTS))
+    return lines.select("source", "file_id", "row_no", "rev_date", "sales_actual", "sales_rep")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotaflow.functions.cells import strip_ws
+from quotaflow.functions.dates import parse_date
 from quotaflow.sources.layouts import LAYOUTS
 
 
@@ -56,6 +57,18 @@ def cell(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at("cells", pos))
 
 
+def date_cell(rows: DataFrame, name: str, forms: tuple) -> Column:
+    """The date under header ``name``: that of a true date cell, else the cell's text read in the given forms.
+
+    Rows read from workbooks carry their date cells in ``dates``, by position; rows of text exports don't.
+    """
+    text = parse_date(cell(name), forms)
+    if "dates" not in rows.columns:
+        return text
+    position = F.coalesce(F.array_position("header", F.lit(name)), F.lit(0)).cast("int") - 1
+    return F.coalesce(F.try_element_at("dates", position), text)
+
+
 def at(position: int) -> Column:
     """The cell at a 0-based position, null when the row is shorter."""
     return F.try_element_at("cells", F.lit(position + 1))
@@ -87,7 +100,6 @@ def split_by_layout(grid: DataFrame, uploads: DataFrame, layouts=None) -> dict:
     under the session's checkpoint folder; each layout's loader then reads only its own
     partition instead of scanning the whole grid again.
     """
-    from quotaflow.schemas import STATEMENT_GRID
     from quotaflow.session import work_dir
     layouts = list(layouts or LAYOUTS)
     spark = grid.sparkSession
@@ -95,6 +107,6 @@ def split_by_layout(grid: DataFrame, uploads: DataFrame, layouts=None) -> dict:
     files = (uploads.where(F.col("source").isin(layouts)).dropDuplicates(["file_id"])
              .select("file_id", F.col("source").alias("layout")))
     grid.join(files, "file_id").write.mode("overwrite").partitionBy("layout").parquet(path)
-    schema = StructType(STATEMENT_GRID.fields + [StructField("layout", StringType())])
+    schema = StructType(grid.schema.fields + [StructField("layout", StringType())])
     staged = spark.read.schema(schema).parquet(path)
     return {n: staged.where(F.col("layout") == n).drop("layout") for n in layouts}

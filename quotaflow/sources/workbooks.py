@@ -6,7 +6,9 @@ independent, so a folder of any size is read in parallel; a file that cannot be
 one row carrying its error instead of failing the job.
 
 Workbooks hold dates as day numbers that a number format shows as a date. Such cells become the
-text that the format shows, with a four-digit year, as the suppliers' text exports have them.
+text that the format shows, with a four-digit year, as the suppliers' text exports have them, and
+their calendar days travel beside the texts in ``dates``, so that no loader has to guess a format.
+Numbers become plain decimal text, without an exponent or the binary rounding that files store.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-READ_SCHEMA = "file_id string, row_no bigint, cells array<string>, error string"
+READ_SCHEMA = "file_id string, row_no bigint, cells array<string>, dates map<int, date>, error string"
 ROWS_PER_FRAME = 10_000
 # Built-in number formats that show a date.
 DATE_FORMATS = {14: "m/d/yyyy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yyyy h:mm"}
@@ -85,9 +88,19 @@ def first_day(z: zipfile.ZipFile) -> datetime:
     return datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
 
 
+def moment(number: str, day_0: datetime) -> datetime:
+    """The date and time of a day number."""
+    return day_0 + timedelta(seconds=round(float(number) * 86400))
+
+
+def number_text(number: str) -> str:
+    """A stored number in the fewest decimal digits that stand for it."""
+    return number if number.lstrip("-").isdigit() else format(Decimal(repr(float(number))), "f")
+
+
 def date_text(number: str, code: str, day_0: datetime) -> str:
     """A day number as month, day and year where its format has that order, else as YYYY-MM-DD."""
-    t = day_0 + timedelta(seconds=round(float(number) * 86400))
+    t = moment(number, day_0)
     order = MONTH_FIRST.search(code)
     if order:
         month, sign, day = order.groups()
@@ -98,7 +111,7 @@ def date_text(number: str, code: str, day_0: datetime) -> str:
 
 
 def parse_workbook(data: bytes) -> list:
-    """[(sheet_row, [texts or None])] for every non-empty row of the first sheet."""
+    """[(sheet_row, [texts or None], {position: date})] for every non-empty row of the first sheet."""
     z = zipfile.ZipFile(io.BytesIO(data))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -111,7 +124,7 @@ def parse_workbook(data: bytes) -> list:
             if el.tag != f"{{{NS['m']}}}row":
                 continue
             r = int(el.get("r"))
-            cells = {}
+            cells, days = {}, {}
             for c in el.findall("m:c", NS):
                 t = c.get("t")
                 if t == "s":
@@ -123,29 +136,31 @@ def parse_workbook(data: bytes) -> list:
                     v = c.find("m:v", NS)
                     val = unescape(v.text) if v is not None and v.text is not None else None
                     style = int(c.get("s", 0))
-                    if val and t in (None, "n") and style in dates:
-                        val = date_text(val, dates[style], day_0)
+                    if val and t in (None, "n"):
+                        if style in dates:
+                            days[column_index(c.get("r"))] = moment(val, day_0).date()
+                        val = date_text(val, dates[style], day_0) if style in dates else number_text(val)
                 if val is not None and val != "":
                     cells[column_index(c.get("r"))] = val
             if cells:
-                rows.append((r, [cells.get(i) for i in range(max(cells) + 1)]))
+                rows.append((r, [cells.get(i) for i in range(max(cells) + 1)], days))
             el.clear()
     return rows
 
 
 def _parse_files(batches):
-    columns = ["file_id", "row_no", "cells", "error"]
+    columns = ["file_id", "row_no", "cells", "dates", "error"]
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             file_id = os.path.splitext(os.path.basename(path))[0]
             try:
-                by_row = dict(parse_workbook(bytes(content)))
+                by_row = {r: (cells, days) for r, cells, days in parse_workbook(bytes(content))}
             except Exception as exc:  # reported per file, the job goes on
-                yield pd.DataFrame([(file_id, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
+                yield pd.DataFrame([(file_id, None, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
                 continue
             numbers = range(min(by_row), max(by_row) + 1) if by_row else range(0)
             for lo in range(0, len(numbers), ROWS_PER_FRAME):
-                yield pd.DataFrame([(file_id, r - 1, by_row.get(r, []), None) for r in numbers[lo:lo + ROWS_PER_FRAME]],
+                yield pd.DataFrame([(file_id, r - 1, *by_row.get(r, ([], {})), None) for r in numbers[lo:lo + ROWS_PER_FRAME]],
                                    columns=columns)
 
 
@@ -157,8 +172,12 @@ def read_workbooks_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_statement_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The cell grid of a folder of statement workbooks."""
-    return (read_workbooks_raw(spark, folder).where(F.col("error").isNull())
-            .select("file_id", "row_no", "cells"))
+    return read_typed_workbooks(spark, folder).drop("dates")
+
+
+def read_typed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The cell grid with the dates of true date cells beside it; loaders take either."""
+    return read_workbooks_raw(spark, folder).where(F.col("error").isNull()).drop("error")
 
 
 def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import datetime
 import zipfile
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from quotaflow.operators.quality import blank_cells
 from quotaflow.plans import loaders
 from quotaflow.schemas import REP_TERRITORY, SERVICE_LINES, STATEMENT_GRID, STATEMENT_UPLOADS
-from quotaflow.sources.workbooks import date_text, read_statement_workbooks, unreadable_workbooks
+from quotaflow.sources.workbooks import date_text, read_statement_workbooks, read_typed_workbooks, unreadable_workbooks
 from quotaflow.streaming import statement_ingest
 from tests.conftest import rows_of
 
@@ -45,6 +48,17 @@ def line(name, invoice, date, total="10.00"):
     return ["Vendor", "1", "Customer", name, "Street", "Town", "TX", invoice, date, total, "1.00"]
 
 
+def test_date_cells_count_whatever_their_format(spark, tmp_path):
+    names = ["Date", "Customer", "Quantity", "Amount line", "Purchase price", "Line order", "Sales Rep Name"]
+    rows = {5: names} | {6 + i: [(45731, i + 1), "Acme", "1", ("1234.5599999999999", 0), ("1E-2", 0), "1", "ann"] for i in range(3)}
+    workbook(tmp_path / "f.xlsx", rows, [(0, None), (14, None), (170, "yyyy-mm-dd"), (171, "dd.mm.yyyy")])
+    uploads, _ = statement(spark)
+    uploads = uploads.withColumn("source", F.lit("quickbooks"))
+    services = spark.createDataFrame([], SERVICE_LINES)
+    got = loaders.load_quickbooks(read_typed_workbooks(spark, str(tmp_path)), uploads, services)
+    assert rows_of(got, ["rev_date", "amount", "margin"]) == [(datetime.date(2025, 3, 15), Decimal("1234.560000"), Decimal("1234.550000"))] * 3
+
+
 def test_date_cells_load_as_dates(spark, tmp_path):
     formats = [(0, None), (14, None), (170, "mm\\-dd\\-yyyy"), (171, "yyyy-mm-dd;@"), (172, "0.00&quot; days&quot;")]
     workbook(tmp_path / "f.xlsx", {4: HEADER, 5: line("A", "7", (45731, 1)), 6: line("B", "8", (45731, 3)),
