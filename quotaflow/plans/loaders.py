@@ -27,6 +27,10 @@ US_ONLY = ("us_slash",)
 US_DASH_ONLY = ("us_dash_strict",)
 
 
+# What every loaded line keeps of its row and its upload. Fill-down stores rows, so cells are parsed before it.
+UPLOADED = ["file_id", "row_no", "comm_year", "comm_month", "rev_year", "rev_month", "upload_id"]
+
+
 def _upload_month_start() -> F.Column:
     return F.make_date(F.col("comm_year"), F.col("comm_month"), F.lit(1))
 
@@ -48,20 +52,18 @@ CYGNUS_FILL = {"invoice": "Invoice", "sales_rep_vendor": "Sales Rep", "cust_id":
                "state": "State"}
 
 
-def cygnus_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Cygnus data rows without blank and total rows, grouped cells filled down."""
+def cygnus_rows(grid: DataFrame, uploads: DataFrame, fields=tuple(CYGNUS_FILL)) -> DataFrame:
+    """Cygnus data rows without blank and total rows: parsed values, and the wanted grouped cells filled down."""
     r = drop_blank_rows(layout_rows(grid, uploads, "cygnus"))
     r = r.where(~contains_marker(at(0), "total") & ~contains_marker(cell("Cust. ID"), "total"))
-    r = r.select("*", *[cell(src).alias(dst) for dst, src in CYGNUS_FILL.items()])
-    return forward_fill(r, list(CYGNUS_FILL))
+    r = r.select(*UPLOADED, *[cell(CYGNUS_FILL[f]).alias(f) for f in fields], date_cell(r, "ClosedDate", ISO_OR_US).alias("rev_date"),
+                 parse_money(cell("Invoice Total")).alias("invoice_total"), parse_money(cell("Total Rep Due")).alias("rep_due"))
+    return forward_fill(r, list(fields))
 
 
 def load_cygnus(grid: DataFrame, uploads: DataFrame, territory: DataFrame) -> DataFrame:
     """Typed Cygnus lines with the rep credited by customer name at the revenue month."""
-    r = cygnus_rows(grid, uploads).where(F.col("invoice").isNotNull())
-    r = r.select("*", date_cell(r, "ClosedDate", ISO_OR_US).alias("rev_date"),
-                 parse_money(cell("Invoice Total")).alias("invoice_total"),
-                 parse_money(cell("Total Rep Due")).alias("rep_due"))
+    r = cygnus_rows(grid, uploads, ("invoice", "sales_rep_vendor", "cust_id", "name")).where(F.col("invoice").isNotNull())
     on = F.coalesce(month_start("rev_date"), _upload_month_start())
     r = attribute_rep(r, territory, "Cygnus", "name", on)
     return r.select("file_id", "row_no", F.col("name").alias("customer"), "invoice", "rev_date",
@@ -75,22 +77,18 @@ def load_logiquip(grid: DataFrame, uploads: DataFrame, territory: DataFrame) ->
     """Logiquip lines: grouped cells filled around the rate filter, ZIP-customer key, exact date."""
     r = drop_blank_rows(layout_rows(grid, uploads, "logiquip"))
     r = r.where(~contains_marker(cell("Doc Num"), "total"))
-    names = {"rep": "Rep", "customer": "Customer", "po_number": "PO Number", "zip": "Ship To Zip",
-             "item_class": "Item Class", "agency": "Agency", "contract": "Contract",
-             "doc_num": "Doc Num"}
-    r = r.select("*", *[cell(v).alias(k) for k, v in names.items()],
+    names = {"customer": "Customer", "po_number": "PO Number", "zip": "Ship To Zip", "doc_num": "Doc Num"}
+    r = r.select(*UPLOADED, *[cell(v).alias(k) for k, v in names.items()],
                  date_cell(r, "Date Paid", US_DASH_ONLY).alias("rev_date"),
                  parse_percent(cell("Comm Rate"), "divide", decimal_comma=True).alias("comm_rate"),
                  parse_money(cell("Doc Amt")).alias("doc_amt"),
                  parse_money(cell("Comm Amt")).alias("comm_amt"))
-    # Agency, contract and doc number are filled only from rows that keep a rate (the rows
-    # without one are dropped before that fill); customer, PO and ZIP were already filled from
-    # every row, so filling them again over the kept rows changes nothing. One pass does both.
+    # The doc number is filled only from rows that keep a rate (the rows without one are dropped before
+    # that fill); customer, PO and ZIP were already filled from every row, so filling them again over the
+    # kept rows changes nothing. One pass does both.
     has_rate = F.col("comm_rate").isNotNull()
-    for c in ["agency", "contract", "doc_num"]:
-        r = r.withColumn(c, F.when(has_rate, F.col(c)))
-    r = forward_fill(r, ["rep", "customer", "po_number", "zip", "item_class", "rev_date", "agency",
-                         "contract", "doc_num"], typed=("rev_date",))
+    r = r.withColumn("doc_num", F.when(has_rate, F.col("doc_num")))
+    r = forward_fill(r, ["customer", "po_number", "zip", "rev_date", "doc_num"], typed=("rev_date",))
     r = r.where(has_rate)
     r = r.withColumn("zip", normalize_id("zip"))
     r = r.withColumn("key", composite_key("zip", "customer"))
@@ -243,17 +241,19 @@ SUMMIT_DETAIL = ["St", "ZIP Code", "Invoice #", "Item", "CommRate"]
 
 def load_summit_sheet(grid: DataFrame, uploads: DataFrame) -> DataFrame:
     """Summit Medical pivot exports: client labels filled first, empty detail rows dropped."""
-    r = layout_rows(grid, uploads, "summit_sheet").withColumn("client", cell("Row Labels"))
-    r = forward_fill(r, ["client"])
-    r = drop_blank_rows(r, [cell(c) for c in SUMMIT_DETAIL])
-    return r.select("file_id", "row_no", "client", normalize_id(cell("Invoice #")).alias("invoice"),
-                    parse_money(cell("Sum of Net Sales Amount")).alias("net_sales"),
-                    parse_money(cell("Sum of Comm $")).alias("commission"),
+    r = layout_rows(grid, uploads, "summit_sheet")
+    empty = F.lit(True)
+    for name in SUMMIT_DETAIL:
+        empty = empty & blank_cell(cell(name))
+    r = r.select(*UPLOADED, cell("Row Labels").alias("client"), normalize_id(cell("Invoice #")).alias("invoice"),
+                 parse_money(cell("Sum of Net Sales Amount")).alias("net_sales"), parse_money(cell("Sum of Comm $")).alias("commission"),
+                 cell("ZIP Code").alias("zip"), cell("Item").alias("item"), empty.alias("empty"))
+    r = forward_fill(r, ["client"]).where(~F.col("empty"))
+    return r.select("file_id", "row_no", "client", "invoice", "net_sales", "commission",
                     F.coalesce("rev_year", "comm_year").alias("rev_year"),
                     F.when(F.col("rev_year").isNotNull(), F.col("rev_month"))
                     .otherwise(F.col("comm_month")).alias("rev_month"),
-                    "comm_year", "comm_month", "upload_id", cell("ZIP Code").alias("zip"),
-                    cell("Item").alias("item"))
+                    "comm_year", "comm_month", "upload_id", "zip", "item")
 
 
 def summit_grid_rows(grid: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -61,14 +61,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made deleted when the application ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
 
     Used where a large plan is reused several times (the harmonised batch feeds the period
     replacement and both passes of tier dating) and so that a lost executor recomputes from
-    the stored copy instead of from the raw statements.
+    the stored copy instead of from the raw statements. The copy is deleted when the application ends.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    # The folder that Spark has just made for this call's copy.
+    delete_at_end(spark, spark.sparkContext.getCheckpointDir())
     return df.checkpoint(eager=True)
 
 
@@ -81,8 +90,7 @@ def store(df, name: str):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    delete_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

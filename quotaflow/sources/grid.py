@@ -100,13 +100,14 @@ def split_by_layout(grid: DataFrame, uploads: DataFrame, layouts=None) -> dict:
     under the session's checkpoint folder; each layout's loader then reads only its own
     partition instead of scanning the whole grid again.
     """
-    from quotaflow.session import work_dir
+    from quotaflow.session import delete_at_end, work_dir
     layouts = list(layouts or LAYOUTS)
     spark = grid.sparkSession
     path = work_dir(spark, "grid-by-layout")
     files = (uploads.where(F.col("source").isin(layouts)).dropDuplicates(["file_id"])
              .select("file_id", F.col("source").alias("layout")))
     grid.join(files, "file_id").write.mode("overwrite").partitionBy("layout").parquet(path)
+    delete_at_end(spark, path)
     schema = StructType(grid.schema.fields + [StructField("layout", StringType())])
     staged = spark.read.schema(schema).parquet(path)
     return {n: staged.where(F.col("layout") == n).drop("layout") for n in layouts}

@@ -11,7 +11,6 @@ staged copy.
 from __future__ import annotations
 
 import os
-import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +38,10 @@ def _staging(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), f"staging-{uuid.uuid4().hex}")
 
 
-def _drop_staging(path: str) -> None:
-    """Remove a staging folder this module created (local file systems only)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.basename(local).startswith("staging-") and os.path.isdir(local):
-        shutil.rmtree(local)
+def _drop_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that this module created, in any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def write_fact_store(df: DataFrame, path: str) -> None:
@@ -68,7 +66,7 @@ def overwrite_partitions(spark: SparkSession, path: str, new_content: DataFrame,
     staged = spark.read.schema(new_content.schema).parquet(stage).select(*cols)
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
-    _drop_staging(stage)
+    _drop_staging(spark, stage)
 
 
 def stored_beside(spark: SparkSession, path: str, batch: DataFrame, data_source: str) -> DataFrame:
@@ -133,7 +131,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     stage = _staging(spark)
     df.write.mode("overwrite").parquet(stage)
     spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
-    _drop_staging(stage)
+    _drop_staging(spark, stage)
 
 
 def replace_year(spark: SparkSession, path: str, new_rows: DataFrame, year: int) -> None:
@@ -143,7 +141,7 @@ def replace_year(spark: SparkSession, path: str, new_rows: DataFrame, year: int)
     stage = _staging(spark)
     others.unionByName(new_rows.where(F.col("year") == year)).write.parquet(stage)
     write_by_year(spark.read.schema(new_rows.schema).parquet(stage), path)
-    _drop_staging(stage)
+    _drop_staging(spark, stage)
 
 
 def write_by_year(df: DataFrame, path: str) -> None:
