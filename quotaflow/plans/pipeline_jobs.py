@@ -62,14 +62,12 @@ def month_end_close(spark: SparkSession, base: str) -> DataFrame:
 def overwrite_preview(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows each upload would replace, per revenue month of its source."""
     t = Tables(spark, base)
-    lines = H.harmonise_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
-                              t.service_lines)
-    periods = (lines.where(F.col("rev_year").isNotNull() & F.col("rev_month").isNotNull())
-               .select("upload_id", "data_source", "rev_year", "rev_month").distinct())
-    stored = (t.fact_history.groupBy("data_source", "rev_year", "rev_month")
-              .agg(F.count(F.lit(1)).alias("stored_rows")))
-    return periods.join(stored, ["data_source", "rev_year", "rev_month"]).select(
-        "upload_id", "data_source", "rev_year", "rev_month", "stored_rows")
+    loaded = H.loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines)
+    month = ["data_source", "rev_year", "rev_month"]
+    periods = union_sources(*(H.to_fact_lines(n, lines).select("upload_id", *month) for n, lines in loaded.items())).distinct()
+    stored = t.fact_history.groupBy(*month).agg(F.count(F.lit(1)).alias("stored_rows"))
+    # Lines without a revenue month match nothing here.
+    return periods.join(stored, month).select("upload_id", *month, "stored_rows")
 
 
 # Each layout's name in the territory sheet and the column that names the customer.
