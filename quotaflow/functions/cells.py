@@ -44,6 +44,11 @@ def clean_text(c, collapse: bool = False) -> Column:
     return F.when((t != "") & (t != "nan"), t)
 
 
+def one_spelling(c) -> Column:
+    """The text trimmed, in lower case, with inner runs of white space as one space: equal for names that differ only in these."""
+    return F.lower(F.regexp_replace(strip_ws(c), f"{WS}+", " "))
+
+
 def normalize_id(c) -> Column:
     """Repair identifiers that went through floats.
 

@@ -7,8 +7,8 @@ month that reaches it also pays every difference deferred so far in the year.
 All rules are expressed as aggregations and windows. Fact rows are first aggregated to a
 (rep, line, year, month) grain with map-side partial aggregation, so a rep that owns a large
 share of all rows never lands whole in one task; windows then run over at most twelve rows
-per group. Tier-2 dating needs a row-level running sum, which is computed as a two-level scan
-over bounded chunks (see :func:`tier2_hits`).
+per group. Tier-2 dating needs a row-level running sum, which is computed in several levels of
+bounded parts (see :func:`tier2_hits`).
 """
 
 from __future__ import annotations
@@ -117,50 +117,59 @@ def tiered_payout(facts: DataFrame, thresholds: DataFrame, with_label: bool = Fa
     return tiered_payout_from_monthly(monthly_commission(facts, with_label), thresholds)
 
 
-def tier2_hits(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
+def join_runs(parts: DataFrame, keys: list, order: list) -> DataFrame:
+    """Consecutive parts of a running sum as one per ``keys``: their ``total`` and the greatest sum on the way (``peak``)."""
+    before = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (parts.withColumn("peak", zero(F.sum("total").over(before)) + F.col("peak"))
+            .groupBy(*keys).agg(F.sum("total").cast(SUM_T).alias("total"), F.max("peak").cast(SUM_T).alias("peak")))
+
+
+def tier2_hits(facts: DataFrame, thresholds: DataFrame, scope: tuple = ()) -> DataFrame:
     """Per group, the month whose rows first take the row-level running sum to the threshold.
 
     Rows are ordered by (comm_month, file_id, row_no). The month of the first qualifying row is
-    the smallest month holding any row whose running sum reaches the threshold. We find it
-    without ordering a whole group in one task: rows are cut into chunks of consecutive
-    positions (at most ``CHUNK_ROWS`` each); each chunk yields its total and its largest prefix
-    sum; a second, much smaller window adds the totals of earlier chunks. A chunk holds a
-    qualifying row exactly when earlier totals plus its largest prefix reach the threshold.
-    Returns sales_rep, line_key, comm_year, threshold, hit_month, group_sales.
+    the smallest month holding any row whose running sum reaches the threshold. No task orders a
+    whole group: rows become chunks of consecutive positions (at most ``CHUNK_ROWS`` each), chunks
+    become blocks (range partitions, so many small files are spread too), and only a group's
+    blocks are ordered together. Each level keeps the total and the greatest running sum: a month
+    holds a qualifying row exactly when the totals before it plus that sum reach the threshold.
+    Columns in ``scope`` (never null) separate groups further.
+    Returns the scope, sales_rep, line_key, comm_year, threshold, hit_month, group_sales.
     """
+    group = [*scope, *GROUP]
+    sales = zero("sales_actual")
     rows = (with_line_key(facts)
             .where(F.col("sales_rep").isNotNull() & F.col("line_key").isNotNull())
-            .select(*GROUP, "comm_month", "file_id", "row_no",
-                    zero("sales_actual").alias("s"))
-            .withColumn("chunk", F.floor(F.col("row_no") / F.lit(CHUNK_ROWS))))
-    seg_keys = [*GROUP, "comm_month", "file_id", "chunk"]
-    in_chunk = Window.partitionBy(*seg_keys).orderBy(F.asc_nulls_last("row_no")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    chunks = (rows.withColumn("prefix", F.sum("s").over(in_chunk))
-              .groupBy(*seg_keys)
-              .agg(F.sum("s").alias("total"), F.max("prefix").alias("max_prefix")))
-    before = Window.partitionBy(*GROUP).orderBy(
-        F.asc_nulls_last("comm_month"), F.asc_nulls_last("file_id"), F.asc_nulls_last("chunk")).rowsBetween(
+            .select(*group, "comm_month", "file_id", "row_no", sales.alias("total"), sales.alias("peak"),
+                    F.floor(F.col("row_no") / F.lit(CHUNK_ROWS)).alias("chunk")))
+    chunks = join_runs(rows, [*group, "comm_month", "file_id", "chunk"], ["row_no"])
+    spread = chunks.repartitionByRange(*[F.asc_nulls_last(c) for c in (*group, "comm_month", "file_id", "chunk")])
+    blocks = join_runs(spread.withColumn("block", F.spark_partition_id()), [*group, "comm_month", "block"], ["file_id", "chunk"])
+    before = Window.partitionBy(*group).orderBy(F.asc_nulls_last("comm_month"), "block").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("earlier", zero(F.sum("total").over(before)))
-    chunks = attach_threshold(chunks, thresholds)
-    return (chunks.groupBy(*GROUP)
+    blocks = attach_threshold(blocks.withColumn("earlier", zero(F.sum("total").over(before))), thresholds)
+    return (blocks.groupBy(*group)
             .agg(F.first("threshold").alias("threshold"),
-                 F.min(F.when(F.col("earlier") + F.col("max_prefix") >= F.col("threshold"),
+                 F.min(F.when(F.col("earlier") + F.col("peak") >= F.col("threshold"),
                               F.col("comm_month"))).alias("hit_month"),
                  F.sum("total").cast(SUM_T).alias("group_sales")))
 
 
-def stamp_tier2_dates(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Every fact row with its recomputed tier-2 date ('YYYY-MM' of the hit month, from then on)."""
-    hits = tier2_hits(facts, thresholds).select(*GROUP, "hit_month")
-    keyed = with_line_key(facts)
-    out = keyed.join(hits, GROUP, "left")
+def stamp_from_hits(facts: DataFrame, hits: DataFrame, scope: tuple = ()) -> DataFrame:
+    """Fact rows dated by the hit month of their group ('YYYY-MM', from that month on)."""
+    keys = [*scope, *GROUP]
+    out = with_line_key(facts).join(hits.select(*keys, "hit_month"), keys, "left")
     stamp = F.when(F.col("comm_month") >= F.col("hit_month"),
                    period_text(F.col("comm_year"), F.col("hit_month")))
     return out.withColumn("tier2_date", stamp).drop("hit_month", "line_key")
 
 
+def stamp_tier2_dates(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Every fact row with its recomputed tier-2 date."""
+    return stamp_from_hits(facts, tier2_hits(facts, thresholds))
+
+
 def tier2_status(facts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per group: reached (and when), not reached, or threshold missing."""
     h = tier2_hits(facts, thresholds)

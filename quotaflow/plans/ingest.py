@@ -17,14 +17,9 @@ from quotaflow.operators import commission as C
 from quotaflow.operators import reports as R
 from quotaflow.plans.gates import accepted_lines
 from quotaflow.plans.harmonise import SOURCE_SCOPED_TIER_DATING, harmonise
-from quotaflow.schemas import FACT
-from quotaflow.session import cut_lineage
-from quotaflow.sources.sinks import save_period
-
-FACT_COLS = [f.name for f in FACT.fields]
-PERIOD = ["data_source", "_period"]
-# Sources whose uploads replace single product lines when they hold several.
-SAVED_BY_LINE = ("QuickBooks",)
+from quotaflow.plans.versions import date_tiers_as_saved, line_versions, present
+from quotaflow.session import cut_lineage, store
+from quotaflow.sources.sinks import FACT_COLS
 
 
 def gated_lines(grid, uploads, territory, rates, service_lines, edits) -> DataFrame:
@@ -34,48 +29,26 @@ def gated_lines(grid, uploads, territory, rates, service_lines, edits) -> DataFr
 
 def apply_uploads(stored: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Stored facts after all uploads: lines that no later upload replaced, and stored rows that none did."""
-    times = uploads.groupBy("upload_id").agg(F.struct(F.max("uploaded_at").alias("at"), "upload_id").alias("_when"))
-    line = F.coalesce("product_line", F.lit("")).alias("_line")
-    timed = lines.withColumn("_period", save_period()).withColumn("_line", line).join(times, "upload_id")
-    held = timed.select(*PERIOD, "upload_id", "_when", "_line").distinct()
-    by_line = F.col("data_source").isin(*SAVED_BY_LINE) & (F.col("_lines") > 1)
-    counts = held.groupBy("data_source", "upload_id").agg(F.count_distinct("_line").alias("_lines"))
-    touched = held.drop("_line").distinct().join(counts, ["data_source", "upload_id"])
-    whole = touched.where(~by_line).groupBy(*PERIOD).agg(F.max("_when").alias("_whole"))
-    # An upload that replaces by line does so in all of its periods, for all of its lines.
-    own = held.select("data_source", "upload_id", "_line").distinct()
-    single = (touched.where(by_line).join(own, ["data_source", "upload_id"])
-              .groupBy(*PERIOD, "_line").agg(F.max("_when").alias("_single")))
-    last = F.greatest("_whole", "_single")
-    batch = timed.join(whole, PERIOD, "left").join(single, [*PERIOD, "_line"], "left").where(F.col("_when") == last)
-    kept = (stored.withColumn("_period", save_period()).withColumn("_line", line)
-            .join(whole, PERIOD, "left").join(single, [*PERIOD, "_line"], "left").where(last.isNull()))
-    return kept.select(*FACT_COLS).unionByName(batch.select(*FACT_COLS))
-
-
-def redate_tiers(facts: DataFrame, thresholds: DataFrame, source_scoped: bool = False) -> DataFrame:
-    """Recompute tier-2 dates; optionally some sources only over their own rows."""
-    if not source_scoped:
-        return C.stamp_tier2_dates(facts, thresholds).select(*FACT_COLS)
-    scoped = F.col("data_source").isin(list(SOURCE_SCOPED_TIER_DATING))
-    pooled = C.stamp_tier2_dates(facts, thresholds).select(*FACT_COLS)
-    own = facts.where(scoped)
-    parts = []
-    for s in SOURCE_SCOPED_TIER_DATING:
-        parts.append(C.stamp_tier2_dates(own.where(F.col("data_source") == s), thresholds)
-                     .select(*FACT_COLS))
-    out = pooled.where(~F.coalesce(scoped, F.lit(False)))
-    for p in parts:
-        out = out.unionByName(p)
-    return out
-
-
-def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines, edits,
-                      stored: DataFrame, source_scoped: bool = False) -> DataFrame:
+    return present(line_versions(stored, lines, uploads))
+
+
+def ingest_statements(grid, uploads, territory, rates, thresholds, service_lines, edits, stored: DataFrame) -> DataFrame:
     """The new fact table after applying every upload that may be saved and re-dating tier 2."""
     lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines, edits))
     facts = cut_lineage(apply_uploads(stored, lines, uploads))
-    return redate_tiers(facts, thresholds, source_scoped)
+    return C.stamp_tier2_dates(facts, thresholds).select(*FACT_COLS)
+
+
+def all_versions(grid, uploads, territory, rates, service_lines, edits, stored: DataFrame) -> DataFrame:
+    """Every line the fact table held while the uploads that may be saved were applied (see ``versions``); stored."""
+    lines = cut_lineage(gated_lines(grid, uploads, territory, rates, service_lines, edits))
+    return store(line_versions(stored, lines, uploads), "versions")
+
+
+def replay_uploads(grid, uploads, territory, rates, thresholds, service_lines, edits, stored: DataFrame) -> DataFrame:
+    """The fact table after all uploads, with the tier-2 dates that each upload left when it was saved."""
+    versions = all_versions(grid, uploads, territory, rates, service_lines, edits, stored)
+    return date_tiers_as_saved(versions, thresholds, SOURCE_SCOPED_TIER_DATING)
 
 
 def month_end_close(grid, uploads, territory, rates, thresholds, objectives, service_lines, edits,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.functions.cells import WS, strip_ws
+from quotaflow.functions.cells import one_spelling
 from quotaflow.operators.quality import duplicate_uploads
 from quotaflow.operators.rows import union_sources
 from quotaflow.plans import gates
@@ -43,11 +43,22 @@ def payout_restatement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_uploads_in_order(spark: SparkSession, base: str) -> DataFrame:
-    """The fact table after applying uploads in upload order, tier dating scoped per source."""
+    """The fact table after applying uploads in upload order, tier 2 dated as each upload was saved."""
     t = Tables(spark, base)
-    return I.ingest_statements(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
-                               t.tier_thresholds, t.service_lines, t.line_edits, t.fact_history,
-                               source_scoped=True)
+    return I.replay_uploads(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
+                            t.tier_thresholds, t.service_lines, t.line_edits, t.fact_history)
+
+
+def fact_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every line the fact table ever held, with the uploads that stored and replaced it.
+
+    The table as it stood after an upload is the rows stored by then and not replaced by then.
+    """
+    t = Tables(spark, base)
+    versions = I.all_versions(t.statement_grid, t.statement_uploads, t.rep_territory, t.rep_rates,
+                              t.service_lines, t.line_edits, t.fact_history)
+    return versions.select("file_id", "row_no", "data_source", "product_line", "sales_rep", "rev_year", "rev_month", "comm_year", "comm_month",
+                           "sales_actual", "rev_actual", F.col("saved.upload_id").alias("stored_by"), F.col("replaced.upload_id").alias("replaced_by"))
 
 
 def month_end_close(spark: SparkSession, base: str) -> DataFrame:
@@ -80,17 +91,21 @@ CUSTOMER_KEYS = {
 }
 
 
+def customer_lines(t: Tables) -> DataFrame:
+    """All suppliers' loaded lines that name a customer, in fact-table shape; ``customer`` is in lower case with single spaces."""
+    loaded = H.loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines)
+    named = [H.to_fact_lines(layout, lines, one_spelling(CUSTOMER_KEYS[layout][1]).alias("customer")) for layout, lines in loaded.items()]
+    return union_sources(*named).where("customer != ''")
+
+
 def customer_sales(spark: SparkSession, base: str) -> DataFrame:
     """Monthly sales and commission per supplier and customer; files uploaded again unchanged count once.
 
     Customers are compared without regard to case and spacing; lines without one are left out.
     """
     t = Tables(spark, base)
-    loaded = H.loaded_lines(t.statement_grid, t.statement_uploads, t.rep_territory, t.service_lines)
-    named = [H.to_fact_lines(layout, lines, F.lower(F.regexp_replace(strip_ws(CUSTOMER_KEYS[layout][1]), f"{WS}+", " ")).alias("customer"))
-             for layout, lines in loaded.items()]
     again = duplicate_uploads(t.statement_grid, t.statement_uploads).select("file_id")
-    lines = union_sources(*named).where("customer != ''").join(again, "file_id", "left_anti")
+    lines = customer_lines(t).join(again, "file_id", "left_anti")
 
     def total(amount: str, name: str):
         return F.sum(F.coalesce(amount, F.lit(0))).cast("decimal(25,2)").alias(name)
