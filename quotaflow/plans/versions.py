@@ -26,14 +26,30 @@ def next_save(parts: DataFrame, keys: list, replaces: str, name: str) -> DataFra
     return parts.select(*keys, "saved", F.min(F.when(F.col(replaces), F.col("saved"))).over(later).alias(name))
 
 
-def line_versions(stored: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Stored rows and uploaded lines, with the upload that ``saved`` and the one that ``replaced`` each."""
+def with_period(rows: DataFrame) -> DataFrame:
+    """Fact rows with the period and product line that saving goes by."""
+    return rows.withColumns({"_period": save_period(), "_line": F.coalesce("product_line", F.lit(""))})
+
+
+def with_save_time(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Uploaded lines with the upload that ``saved`` them."""
     times = uploads.groupBy("upload_id").agg(F.struct(F.max("uploaded_at").alias("at"), "upload_id").alias("saved"))
-    new = lines.join(times, "upload_id").select(*FACT_COLS, "saved")
-    old = stored.select(*FACT_COLS, F.lit(None).cast(new.schema["saved"].dataType).alias("saved"))
-    rows = old.union(new).withColumns({"_period": save_period(), "_line": F.coalesce("product_line", F.lit(""))})
+    return lines.join(times, "upload_id").select(*FACT_COLS, "saved")
+
+
+def line_versions(stored: DataFrame, lines: DataFrame, uploads: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Stored rows and uploaded lines, with the upload that ``saved`` and the one that ``replaced`` each.
+
+    Where some uploads are in the stored rows already, these carry ``saved`` too, and ``earlier`` lists what those uploads
+    held (data_source, _period, _line, saved), so that an upload that comes late finds the newer ones.
+    """
+    new = with_save_time(lines, uploads)
+    if "saved" not in stored.columns:
+        stored = stored.withColumn("saved", F.lit(None).cast(new.schema["saved"].dataType))
+    rows = with_period(stored.select(*FACT_COLS, "saved").union(new))
 
-    held = rows.select(*PERIOD, "_line", "saved").distinct()
+    held = rows.select(*PERIOD, "_line", "saved")
+    held = (held if earlier is None else held.union(earlier.select(held.columns))).distinct()
     own = held.where("saved is not null").select("data_source", "saved", "_line").distinct()
     single = (F.count("*") > 1) & F.col("data_source").isin(*SAVED_BY_LINE)
     how = own.groupBy("data_source", "saved").agg(single.alias("_single"))

@@ -148,15 +148,21 @@ def write_by_year(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
 
 
-# --- upload journal: which uploads have been applied ------------------------------------------
+# --- upload journal: which uploads have been applied, and what they held -----------------------
 
-def applied_uploads(spark: SparkSession, journal: str) -> DataFrame:
-    """upload_id of every upload recorded as applied (empty when no journal exists yet)."""
+JOURNAL = "upload_id bigint, data_source string, _period string, _line string, saved struct<at: timestamp, upload_id: bigint>"
+
+
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """One row per applied upload, period and product line it held (empty when no journal exists yet).
+
+    An upload that held no lines has one row with nulls.
+    """
     if not path_exists(spark, journal):
-        return spark.createDataFrame([], "upload_id bigint")
-    return spark.read.parquet(journal).select("upload_id").distinct()
+        return spark.createDataFrame([], JOURNAL)
+    return spark.read.schema(JOURNAL).parquet(journal).distinct()
 
 
-def record_applied(uploads: DataFrame, journal: str) -> None:
-    """Append the given uploads to the journal (after their data is in place)."""
-    uploads.select("upload_id").distinct().write.mode("append").parquet(journal)
+def record_applied(held: DataFrame, journal: str) -> None:
+    """Append uploads, with what they held, to the journal (after their data is in place)."""
+    held.select("upload_id", "data_source", "_period", "_line", "saved").write.mode("append").parquet(journal)
