@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 KEY = ["file_id", "row_no"]
 
 
-def apply_corrections(lines: DataFrame, patches: DataFrame, columns: list) -> DataFrame:
-    """Lines with edits applied and deleted lines removed, plus added lines."""
+def apply_corrections(lines: DataFrame, patches: DataFrame, columns: list, order: str | None = None) -> DataFrame:
+    """Lines with edits applied and deleted lines removed, plus added lines.
+
+    Of several edits of one cell the last by the patches' column ``order`` counts; without an order, the greatest value.
+    """
+    def edited(c: str):
+        value = F.when(F.col("action") == "edit", F.col(c))
+        return F.max(value) if order is None else F.max_by(value, F.when(value.isNotNull(), F.col(order)))
+
     p = patches.groupBy(*KEY).agg(
         F.max((F.col("action") == "delete").cast("int")).alias("_delete"),
-        *[F.max(F.when(F.col("action") == "edit", F.col(c))).alias(f"_edit_{c}") for c in columns])
+        *[edited(c).alias(f"_edit_{c}") for c in columns])
     j = lines.join(p, KEY, "left")
     kept = j.where(F.coalesce(F.col("_delete"), F.lit(0)) == 0)
     edited = kept.select(*[F.coalesce(F.col(f"_edit_{c}"), F.col(c)).alias(c) if c in columns

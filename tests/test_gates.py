@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from quotaflow.operators.corrections import apply_line_edits
+from quotaflow.operators.corrections import apply_corrections, apply_line_edits
 from quotaflow.operators.quality import duplicate_uploads
 from quotaflow.plans import gates, harmonise, ingest, pipeline_jobs
 from quotaflow.schemas import LINE_EDITS, REP_RATES, REP_TERRITORY, SERVICE_LINES, STATEMENT_GRID, STATEMENT_UPLOADS
@@ -25,6 +25,15 @@ def test_only_the_last_edit_of_a_line_counts(spark):
     assert got == [(0, "ann", DAY, 2025, 3), (1, "old", DAY, 2025, 3), *((i, "old", None, None, None) for i in (3, 4, 5))]
 
 
+def test_patches_change_delete_and_add_lines(spark):
+    lines = spark.createDataFrame([("f", i, "old", i) for i in range(4)], "file_id string, row_no long, rep string, amount int")
+    patches = [("f", 0, "edit", "zoe", 1), ("f", 0, "edit", "ann", 2), ("f", 0, "edit", None, 3), ("f", 1, "edit", "bob", 4), ("f", 1, "delete", None, 5), ("f", -1, "add", "new", 6), ("g", 2, "delete", None, 7)]
+    patches = spark.createDataFrame(patches, "file_id string, row_no long, action string, rep string, n int")
+    for order, winner in (("n", "ann"), (None, "zoe")):
+        got = sorted(tuple(r)[1:] for r in apply_corrections(lines, patches, ["rep"], order).collect())
+        assert got == [(-1, "new", None), (0, winner, 0), (2, "old", 2), (3, "old", 3)]
+
+
 def inspektor_file(name, rows, header=None):
     columns = [*LAYOUTS["inspektor"].required, "Name", "Date"]
     grid = [(name, 0, header or columns)]
