@@ -18,17 +18,18 @@ def viewers(access: DataFrame) -> DataFrame:
                     .alias("level")))
 
 
-def scope_to_viewer(facts: DataFrame, access: DataFrame) -> DataFrame:
+def scope_to_viewer(facts: DataFrame, access: DataFrame, viewer: str | None = None) -> DataFrame:
     """Every (viewer, visible fact row): users see their own rows, admins all; others nothing.
 
-    User visibility is an equi-join on the rep. Admin visibility is by definition every row
-    times every admin, so the (small, fixed) admin list is broadcast against the fact scan.
+    With ``viewer`` only that one's rows, which is what a page shows. User visibility is an equi-join on the
+    rep. Admin visibility is by definition every row times every admin; Spark broadcasts the admins if their
+    estimated size allows.
     """
-    v = viewers(access)
+    v = viewers(access if viewer is None else access.where(F.col("sales_rep") == viewer))
     users = v.where(F.col("level") == "user").select("viewer")
     admins = v.where(F.col("level") == "admin").select("viewer")
     own = facts.join(users, facts["sales_rep"] == users["viewer"])
-    every = facts.crossJoin(F.broadcast(admins))
+    every = facts.crossJoin(admins)
     cols = ["viewer", "file_id", "row_no", "sales_rep", "sales_actual"]
     return own.select(*cols).unionByName(every.select(*cols))
 
