@@ -25,6 +25,16 @@ def test_only_the_last_edit_of_a_line_counts(spark):
     assert got == [(0, "ann", DAY, 2025, 3), (1, "old", DAY, 2025, 3), *((i, "old", None, None, None) for i in (3, 4, 5))]
 
 
+def test_edits_are_not_sent_whole_to_every_task(spark, tmp_path):
+    """A small file can hold very many edits."""
+    spark.createDataFrame([(i, "f", i, True, None, None) for i in range(99)], LINE_EDITS).write.parquet(str(tmp_path / "edits"))
+    lines = spark.createDataFrame([("f", i, "old", None, None, None) for i in range(100)],
+                                  "file_id string, row_no long, sales_rep string, rev_date date, rev_year int, rev_month int")
+    kept = apply_line_edits(lines, spark.read.parquet(str(tmp_path / "edits")))
+    assert [r["row_no"] for r in kept.collect()] == [99]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_patches_change_delete_and_add_lines(spark):
     lines = spark.createDataFrame([("f", i, "old", i) for i in range(4)], "file_id string, row_no long, rep string, amount int")
     patches = [("f", 0, "edit", "zoe", 1), ("f", 0, "edit", "ann", 2), ("f", 0, "edit", None, 3), ("f", 1, "edit", "bob", 4), ("f", 1, "delete", None, 5), ("f", -1, "add", "new", 6), ("g", 2, "delete", None, 7)]
