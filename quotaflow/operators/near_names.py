@@ -18,10 +18,14 @@ def near_names(names: DataFrame, entries: DataFrame, within: list) -> DataFrame:
     An edit inserts, deletes or replaces one character. Two such texts always have a text in common that is left when up
     to two characters are deleted from each, so an equality join on those finds every pair and few others; a word that many
     names share brings no pairs. A name of n characters leaves about n * n / 2 texts, which suits names, not documents.
+    A short list of names makes many rows, so it is spread over all tasks first and never broadcast.
     """
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def left(df: DataFrame, column: str) -> DataFrame:
         texts = F.array_distinct(F.flatten(F.transform(shortened(F.col(column)), shortened)))
-        return df.select(*within, column).distinct().select("*", F.explode(F.transform(texts, lambda t: F.xxhash64(t))).alias("_left"))
+        spread = df.select(*within, column).repartition(tasks, *within, column).distinct()
+        return spread.select("*", F.explode(F.transform(texts, lambda t: F.xxhash64(t))).alias("_left"))
 
-    pairs = left(names, "name").join(left(entries, "entry"), [*within, "_left"]).select(*within, "name", "entry").distinct()
+    pairs = left(names, "name").join(left(entries, "entry").hint("merge"), [*within, "_left"]).select(*within, "name", "entry").distinct()
     return pairs.withColumn("distance", F.levenshtein("name", "entry")).where("distance <= 2")

@@ -51,7 +51,8 @@ def near_territory_entries(keys: DataFrame, territory: DataFrame) -> DataFrame:
     entries = territory.select("source", trim_spaces("field_value").alias("field_value")).where("field_value is not null").distinct()
     counted = keys.where("customer_key != ''").groupBy("source", "customer_key").agg(F.count("*").alias("lines"))
     missing = counted.join(entries.withColumnRenamed("field_value", "customer_key"), ["source", "customer_key"], "left_anti")
-    missing = missing.withColumn("name", one_spelling("customer_key"))
+    # Stored, as it is used twice and the statements behind it are large.
+    missing = store(missing.withColumn("name", one_spelling("customer_key")), "uncovered-customers")
     entries = entries.withColumn("entry", one_spelling("field_value"))
     return (near_names(missing, entries, ["source"]).join(missing, ["source", "name"]).join(entries, ["source", "entry"])
             .select("source", "customer_key", "field_value", "distance", "lines"))

@@ -29,6 +29,15 @@ def test_near_names_equal_comparing_all(spark):
     assert got == {(a, b): edits_apart(a, b) for a in names for b in entries if edits_apart(a, b) <= 2}
 
 
+def test_near_names_are_spread_over_tasks(spark, tmp_path):
+    """Each name makes hundreds of rows, so a short list must not stay in one task."""
+    for column in ("name", "entry"):
+        spark.range(300).selectExpr("'s' AS source", f"concat('made up name ', id) AS {column}").coalesce(1).write.parquet(str(tmp_path / column))
+    found = near_names(*(spark.read.parquet(str(tmp_path / c)) for c in ("name", "entry")), ["source"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_territory_entries_near_uncovered_customers(spark):
     keys = [("Cygnus", k) for k in ("Mercy Hospital", "Mercy Hospital", "mercy  hospitl", "St. Ann", "", None, "Far away")] + [("Ternio", "Mercy Hospital")]
     entries = [(1, "Cygnus", "c", " Mercy Hospital ", "ann", None, None), (2, "Cygnus", "c", "ST.  ANN", "bob", None, None), (3, "Cygnus", "c", None, "bob", None, None),
