@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from quotaflow.llm import chosen_path
 from quotaflow.llm.chosen_path import near_copies
 from quotaflow.llm.components import connected
 from quotaflow.llm.line_frequency import drop_boilerplate
@@ -54,6 +55,18 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}, 300: 300, 301: 300}
 
 
+@pytest.mark.parametrize("chunk", [1024, 60])
+def test_all_texts_of_a_crowd_meet(spark, monkeypatch, chunk):
+    """Texts that pick the same shingles at every level are told apart by comparing them, not by chance."""
+    monkeypatch.setattr(chosen_path, "CHUNK", chunk)
+    picks = [f"array(array({k}L)) AS picks_{k}" for k in range(chosen_path.LEVELS)]
+    dealt = chosen_path.split_buckets(spark.range(150).selectExpr("id AS text_id", "X'00' AS sketch", *picks), 3)
+    rooms = defaultdict(set)
+    for r in dealt.collect():
+        rooms[r["shard"], r["bucket"]].add(r["text_id"])
+    assert len({(a, b) for room in rooms.values() for a in room for b in room if a < b}) == 150 * 149 // 2
+
+
 def test_near_copies_in_small_and_large_groups(spark):
     draw = random.Random(5)
     base = [[f"w{draw.randrange(9999)}" for _ in range(200)] for _ in range(4)]
