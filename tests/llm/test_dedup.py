@@ -67,6 +67,17 @@ def test_all_texts_of_a_crowd_meet(spark, monkeypatch, chunk):
     assert len({(a, b) for room in rooms.values() for a in room for b in room if a < b}) == 150 * 149 // 2
 
 
+def test_crowds_are_linked_as_by_comparing_all():
+    draw = np.random.default_rng(5)
+    sketch = draw.integers(1, 9, (12, chosen_path.BINS))[draw.integers(0, 12, 200)].astype(np.uint8)
+    changed = draw.random(sketch.shape) < draw.random((200, 1)) * 0.5
+    sketch[changed] = draw.integers(0, 9, changed.sum())
+    text = np.arange(200) * 3
+    every = [(i, j) for i in range(200) for j in range(i) if chosen_path.likely(sketch[i:i + 1], sketch[j:j + 1], 0.8)[0]]
+    a, b = (np.concatenate(x) for x in chosen_path.crowd_links(text, sketch, 0.8))
+    assert chosen_path.roots(a, b) == chosen_path.roots(*(text[list(x)] for x in zip(*every)))
+
+
 def test_near_copies_in_small_and_large_groups(spark):
     draw = random.Random(5)
     base = [[f"w{draw.randrange(9999)}" for _ in range(200)] for _ in range(4)]
