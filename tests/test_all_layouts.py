@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quotaflow.plans import harmonise, pipeline_jobs, statement_jobs
+from quotaflow.schemas import STATEMENT_UPLOADS
+from quotaflow.sources.grid import split_by_layout
 from quotaflow.sources.layouts import LAYOUTS
 from quotaflow.sources.tables import Tables
 
@@ -35,3 +39,11 @@ def test_conformed_lines(spark, odd_dir):
     columns = ["source", "file_id", "row_no", "rev_date", "sales_amount", "commission_amount", "sales_rep"]
     assert Counter(tuple(r) for r in statement_jobs.conform_columns(spark, odd_dir).select(columns).collect()) == want
     assert {key[0] for key in want} == set(LAYOUTS)
+
+
+def test_a_layout_is_read_by_many_tasks(spark):
+    grid = spark.range(0, 40_000, 1, 1).select(F.lit("f").alias("file_id"), F.col("id").alias("row_no"), F.array(F.col("id").cast("string")).alias("cells"))
+    uploads = spark.createDataFrame([{"upload_id": 1, "file_id": "f", "source": "novo"}], STATEMENT_UPLOADS)
+    rows = split_by_layout(grid, uploads)["novo"]
+    assert len(rows.inputFiles()) > 1
+    assert rows.agg(F.count_distinct("row_no"), F.count("*")).first() == (40_000, 40_000)

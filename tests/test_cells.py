@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from quotaflow.functions.cells import clean_text, composite_key, normalize_id
+from quotaflow.functions.cells import WS, clean_text, composite_key, normalize_id, strip_ws
 from quotaflow.functions.dates import parse_date
 from quotaflow.functions.numbers import parse_money, parse_percent
 
@@ -49,6 +49,13 @@ def test_clean_text(spark):
     assert one_col(spark, vals, lambda c: clean_text(c, collapse=True)) == ["A b", None, None, None, "NaN"]
 
 
+def test_every_kind_of_white_space_is_trimmed(spark):
+    # Made-up texts: each character below U+3100 around a letter.
+    texts = spark.range(1, 0x3100).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c")).select(F.concat("c", F.lit("a b"), "c").alias("v"))
+    assert texts.where(strip_ws("v") != F.regexp_replace("v", f"^{WS}+|{WS}+$", "")).count() == 0
+    assert texts.where(strip_ws("v") == "a b").count() == 29
+
+
 def test_composite_key(spark):
     df = spark.createDataFrame([("5521", "Acme"), (None, "Acme")], "z string, c string")
     assert [r[0] for r in df.select(composite_key("z", "c")).collect()] == ["5521; Acme", None]
