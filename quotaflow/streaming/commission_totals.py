@@ -30,9 +30,12 @@ def totals(stream: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-          glob: str | None = None, files_per_batch: int = 1, available_now: bool = True,
+          glob: str | None = None, files_per_batch: int = 1000, available_now: bool = True,
           recursive: bool = False):
-    """Start the stream from Parquet files landing in ``source_dir`` into ``out_path``."""
+    """Start the stream from Parquet files landing in ``source_dir`` into ``out_path``.
+
+    A micro-batch reads and writes the whole state, however little arrived, so it takes all waiting files up to ``files_per_batch``.
+    """
     reader = spark.readStream.schema(FACT).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

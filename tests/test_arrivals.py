@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from quotaflow.operators.quality import blank_cells
 from quotaflow.plans import loaders
-from quotaflow.schemas import REP_TERRITORY, SERVICE_LINES, STATEMENT_GRID, STATEMENT_UPLOADS
+from quotaflow.schemas import FACT, REP_TERRITORY, SERVICE_LINES, STATEMENT_GRID, STATEMENT_UPLOADS
 from quotaflow.sources import workbooks
 from quotaflow.sources.workbooks import date_text, read_statement_workbooks, read_typed_workbooks, unreadable_workbooks
-from quotaflow.streaming import statement_ingest
+from quotaflow.streaming import commission_totals, statement_ingest
 from tests.conftest import rows_of
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -98,6 +98,16 @@ def test_a_statement_may_arrive_in_parts(spark, tmp_path):
     assert rows_of(landed, ["row_no", "rev_date"]) == [(4, datetime.date(2025, 3, 1)), (5, datetime.date(2025, 3, 2)), (6, None)]
 
 
+def test_waiting_files_are_added_up_in_one_batch(spark, tmp_path):
+    line = {"sales_rep": "Ann", "product_line": "Novo", "comm_year": 2025, "comm_month": 3, "sales_actual": Decimal("1.50")}
+    row = [line.get(f.name) for f in FACT.fields]
+    spark.createDataFrame([row] * 8, FACT).repartition(8).write.parquet(str(tmp_path / "in"))
+    run = commission_totals.start(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state"))
+    run.awaitTermination()
+    assert run.lastProgress["batchId"] == 0
+    assert [r["sales_actual"] for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [Decimal("12.00")]
+
+
 def test_large_sheets_are_read_like_small_ones(tmp_path, monkeypatch):
     workbook(tmp_path / "a.xlsx", {1: HEADER, 3: ["Ann", (45731, 1), "x_x0041_y &amp; z", (1.5, 0)]}, [(0, ""), (14, "")])
     data = (tmp_path / "a.xlsx").read_bytes()
