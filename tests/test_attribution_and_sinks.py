@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from quotaflow.operators.attribution import attribute_rep, service_line_lookup
+from quotaflow.operators.attribution import attribute_rep, prepare_territory, service_line_lookup
 from quotaflow.schemas import FACT, REP_TERRITORY
 from quotaflow.sources import sinks as S
 
@@ -17,6 +17,14 @@ TERR = [(1, "Cygnus", "Name", "Acme ", "A ", dt.date(2020, 1, 1), dt.date(2025,
         (4, "Novo", "Name", "Acme", "Z", dt.date(2020, 1, 1), None)]
 
 
+def test_territory_is_not_sent_whole_to_every_task(spark, tmp_path):
+    """A small file can hold a very large territory."""
+    spark.createDataFrame(TERR, REP_TERRITORY).write.parquet(str(tmp_path / "territory"))
+    timeline = prepare_territory(spark.read.parquet(str(tmp_path / "territory")))
+    assert sorted((r["source"], r["_rep"]) for r in timeline.collect()) == [("Cygnus", "A"), ("Cygnus", "B"), ("Novo", "Z")]
+    assert "Broadcast" not in timeline._jdf.queryExecution().executedPlan().toString()
+
+
 def test_month_start_and_exact_date_lookups(spark):
     terr = spark.createDataFrame(TERR, REP_TERRITORY)
     lines = spark.createDataFrame([(1, " Acme", dt.date(2025, 3, 20)), (2, "Nobody", dt.date(2025, 3, 20))],
