@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 
 from quotaflow.operators.corrections import apply_corrections, apply_line_edits
-from quotaflow.operators.quality import duplicate_uploads
+from quotaflow.operators.quality import duplicate_uploads, first_copies
 from quotaflow.plans import gates, harmonise, ingest, pipeline_jobs
 from quotaflow.schemas import LINE_EDITS, REP_RATES, REP_TERRITORY, SERVICE_LINES, STATEMENT_GRID, STATEMENT_UPLOADS
 from quotaflow.sources.layouts import LAYOUTS
 from quotaflow.sources.tables import Tables
+from tests.conftest import rows_of
 
 DAY = datetime.date(2025, 3, 15)
 
@@ -117,3 +118,10 @@ def test_customer_totals(spark, odd_dir):
                 own[3] |= {r["sales_rep"]} - {None}
     got = {tuple(r)[:4]: tuple(r)[4:] for r in pipeline_jobs.customer_sales(spark, odd_dir).collect()}
     assert got == {k: (n, a.quantize(Decimal("0.01")), b.quantize(Decimal("0.01")), len(reps)) for k, (n, a, b, reps) in want.items()}
+
+
+def test_only_files_that_may_be_copied_are_compared(spark):
+    # Made-up statements: the second upload repeats the first, the third is a different file.
+    grid = spark.createDataFrame([(f, n, [text, None]) for f, text in (("a", "x"), ("b", "x"), ("c", "y")) for n in (0, 1)], STATEMENT_GRID)
+    candidates = spark.createDataFrame([("b", "a")], "file_id string, first_file_id string")
+    assert rows_of(first_copies(grid, candidates), ["first_file_id", "row_no"]) == [("a", 0), ("a", 1)]
