@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.cells import WS, clean_text, composite_key, normalize_id, strip_ws
 from quotaflow.functions.dates import parse_date
 from quotaflow.functions.numbers import parse_money, parse_percent
+from quotaflow.sources.grid import file_rows
 
 
 def one_col(spark, values, expr):
@@ -59,3 +60,15 @@ def test_every_kind_of_white_space_is_trimmed(spark):
 def test_composite_key(spark):
     df = spark.createDataFrame([("5521", "Acme"), (None, "Acme")], "z string, c string")
     assert [r[0] for r in df.select(composite_key("z", "c")).collect()] == ["5521; Acme", None]
+
+
+def test_loading_has_long_expressions_compiled_in_pieces(spark):
+    option = "spark.sql.codegen.hugeMethodLimit"
+    rows, files = spark.range(1).selectExpr("'f' file_id"), spark.range(1).selectExpr("'f' file_id")
+    spark.conf.unset(option)
+    file_rows(rows, files)
+    assert int(spark.conf.get(option)) == 8000
+    spark.conf.set(option, "9000")
+    file_rows(rows, files)
+    assert int(spark.conf.get(option)) == 9000
+    spark.conf.unset(option)
